@@ -61,3 +61,21 @@ def delivery_day(file_name: str = "file_name") -> Column:
     """Delivery date encoded in a log file name ``tlog_YYYYMMDD_rNNNNN.psv``."""
     digits = F.regexp_extract(F.col(file_name), r"(\d{8})", 1)
     return F.when(digits != "", F.to_date(digits, "yyyyMMdd"))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_to_instant(ts: Column) -> Column:
+    """A time-zone-free scan time as the instant with the same digits in UTC.
+
+    Event-time operators (watermarks, windows) need instants; reading wall
+    clock as UTC keeps hour windows on wall-clock hours in any session zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
+
+
+def instant_to_wall_clock(ts: Column) -> Column:
+    """Inverse of ``wall_clock_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

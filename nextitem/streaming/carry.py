@@ -1,0 +1,29 @@
+"""Per-transaction state function of the streaming transition counter.
+
+It only needs pandas, and it is shipped to Python workers by value, so the
+workers need not have this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def carry_pairs(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Pairs of one transaction's new kept lines in ``seq`` order, the first paired with the
+    carried last line; pairs of equal items are dropped.  The last line becomes the state."""
+    lines = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    seqs, items = lines["seq"].tolist(), lines["itemID"].tolist()
+    if state.exists:
+        last_seq, last_item = state.get
+        seqs, items = [last_seq, *seqs], [last_item, *items]
+    pairs = pd.DataFrame({"antecedent": items[:-1], "consequent": items[1:]}, dtype=object)
+    state.update((int(seqs[-1]), items[-1]))
+    yield pairs[pairs["antecedent"] != pairs["consequent"]]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,18 +23,16 @@ processed, neither losing nor repeating output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from nextitem.functions.log_rules import kept_line, reject_reason
+from nextitem.functions.log_rules import instant_to_wall_clock, kept_line, reject_reason, wall_clock_to_instant
 from nextitem.operators import policy
 from nextitem.sources.log_files import LOG_SCHEMA
+from nextitem.streaming.carry import carry_pairs
 from nextitem.workspace import is_complete, list_folders, write_table
 
 # Range of seq values within which a double delivery's copy is expected.
@@ -65,8 +63,9 @@ def dedupe_log_stream(
     lines: DataFrame, sink: str, checkpoint: str, seq_range: int = DEDUPE_SEQ_RANGE, available_now: bool = True
 ) -> StreamingQuery:
     """Append one row per distinct ``seq`` to the parquet table ``sink``."""
-    timed = lines.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
-    unique = timed.withWatermark("_arrival", f"{int(seq_range)} seconds").dropDuplicatesWithinWatermark(["seq"])
+    # One second past the epoch: an event at the initial watermark (the epoch) would count as late.
+    timed = lines.withColumn("_arrival", F.timestamp_micros(F.col("seq")) + F.expr("INTERVAL 1 SECOND"))
+    unique = timed.withWatermark("_arrival", f"{int(seq_range)} microseconds").dropDuplicatesWithinWatermark(["seq"])
     writer = (
         unique.drop("_arrival")
         .writeStream.format("parquet")
@@ -108,13 +107,13 @@ def hourly_item_counts_stream(
     An hour is emitted once the watermark has passed its end; lines older
     than the watermark may be left out.
     """
-    timed = lines.where(F.col("ts").isNotNull()).withWatermark("ts", allowance)
-    unique = timed.dropDuplicatesWithinWatermark(["seq"])
+    timed = lines.where(F.col("ts").isNotNull()).withColumn("_event", wall_clock_to_instant(F.col("ts")))
+    unique = timed.withWatermark("_event", allowance).dropDuplicatesWithinWatermark(["seq"])
     counts = (
         unique.where(kept_line())
-        .groupBy(F.window("ts", "1 hour").alias("w"), F.col("itemID"))
+        .groupBy(F.window("_event", "1 hour").alias("w"), F.col("itemID"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col("w.start").alias("window_start"), F.col("itemID").alias("item"), "rows")
+        .select(instant_to_wall_clock(F.col("w.start")).alias("window_start"), F.col("itemID").alias("item"), "rows")
     )
     writer = (
         counts.writeStream.format("parquet")
@@ -129,18 +128,6 @@ PAIR_SCHEMA = StructType([StructField("antecedent", StringType()), StructField("
 CARRY_SCHEMA = StructType([StructField("seq", LongType()), StructField("itemID", StringType())])
 
 
-def _carry_pairs(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pairs of one transaction's new lines, the first paired with the carried last line."""
-    lines = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    seqs, items = lines["seq"].tolist(), lines["itemID"].tolist()
-    if state.exists:
-        last_seq, last_item = state.get
-        seqs, items = [last_seq, *seqs], [last_item, *items]
-    pairs = pd.DataFrame({"antecedent": items[:-1], "consequent": items[1:]})
-    state.update((int(seqs[-1]), items[-1]))
-    yield pairs[pairs["antecedent"] != pairs["consequent"]]
-
-
 def _previous_version(spark: SparkSession, store: str, below: int) -> DataFrame | None:
     done = [
         int(n[1:]) for n in list_folders(spark, store)
@@ -163,7 +150,7 @@ def transition_count_stream(
     """Maintain ``(antecedent, consequent, frequency)`` in ``store/v<batch id>`` as lines arrive in ``seq`` order."""
     kept = lines.where(kept_line()).select("seq", "transactID", "itemID")
     pairs = kept.groupBy("transactID").applyInPandasWithState(
-        _carry_pairs, PAIR_SCHEMA, CARRY_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        carry_pairs, PAIR_SCHEMA, CARRY_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +188,8 @@ def recommendation_stream(
     """
     fixed_model = write_table(model.select("premise", "conclusion", "value"), f"{work}/model")
     pool = write_table(policy.state_catalog(fixed_model), f"{work}/pool")
-    once = requests.withWatermark("requested_at", retry_window).dropDuplicatesWithinWatermark(["request_id"])
+    timed = requests.withColumn("_event", wall_clock_to_instant(F.col("requested_at")))
+    once = timed.withWatermark("_event", retry_window).dropDuplicatesWithinWatermark(["request_id"]).drop("_event")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         out = policy.epsilon_greedy(batch, fixed_model, seed, epsilon, attempts, pool=pool)
