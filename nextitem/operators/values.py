@@ -21,19 +21,24 @@ depth limit at once.  When ``gamma`` is a power of two (0.5 by default)
 scaling by it is exact in binary floating point, so the results are bit for
 bit those of the per-depth form above.
 
-Every level is at most one row per state.  With a ``store`` folder the
-rewarded edges and every finished level are written as parquet tables, which
-cuts the lineage and lets a stopped fit resume from its last finished level.
+Every level is at most one row per state.  The rewarded edges are
+written once as a table bucketed by antecedent; when the number of states
+is below ``MAX_BROADCAST_STATES`` each level is broadcast to them, so a level
+is one stage without a shuffle (beyond that bound, levels are joined with a
+shuffle).  With a ``store`` folder finished levels are written as parquet
+tables, which cuts the lineage and lets a stopped fit resume from its last
+finished level.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextitem.workspace import is_complete, write_table
+from nextitem.workspace import is_complete, new_run_dir, write_table
 
 DEFAULT_GAMMA = 0.5
 DEFAULT_DEPTH = 10
@@ -78,16 +83,36 @@ def _rewarded(edges: DataFrame, rewards: DataFrame | None, default_reward: float
     return with_reward.select("antecedent", "consequent", (F.col("probability") * F.col("reward")).alias("pr"))
 
 
-def _next_level(rewarded: DataFrame, previous: DataFrame | None, gamma: float) -> DataFrame:
-    """``(state, u)``: one level of the horizon table from the level below it."""
+# Largest level (one row per state) that is broadcast to the edges; larger
+# levels are joined with a shuffle instead.
+MAX_BROADCAST_STATES = 2_000_000
+
+
+def _below(level: DataFrame, broadcast: bool) -> DataFrame:
+    below = level.select(F.col("state").alias("consequent"), "u")
+    return F.broadcast(below) if broadcast else below
+
+
+def _next_level(rewarded: DataFrame, previous: DataFrame | None, gamma: float, broadcast: bool = False) -> DataFrame:
+    """``(state, u)``: one level of the horizon table from the level below it.
+
+    The edges are partitioned by antecedent, so with the previous level
+    broadcast the join and the ``max`` per antecedent run in one stage
+    without a shuffle.
+    """
     if previous is None:
         step = rewarded.select("antecedent", F.col("pr").alias("step"))
     else:
-        below = previous.select(F.col("state").alias("consequent"), "u")
-        step = rewarded.join(below, "consequent", "left").select(
+        step = rewarded.join(_below(previous, broadcast), "consequent", "left").select(
             "antecedent", (F.col("pr") + F.lit(float(gamma)) * F.coalesce(F.col("u"), F.lit(0.0))).alias("step")
         )
-    return step.groupBy(F.col("antecedent").alias("state")).agg(F.max("step").alias("u"))
+    return step.groupBy("antecedent").agg(F.max("step").alias("u")).withColumnRenamed("antecedent", "state")
+
+
+def broadcast_levels(rewarded: DataFrame, max_states: int = MAX_BROADCAST_STATES) -> bool:
+    """True when a level (one row per antecedent) is small enough to broadcast; one count."""
+    states = rewarded.select(F.count_distinct("antecedent")).first()[0]
+    return states <= max_states
 
 
 def horizon_levels(
@@ -96,6 +121,7 @@ def horizon_levels(
     levels: int,
     store: str | None = None,
     every: int = 1,
+    broadcast: bool = False,
 ) -> list[DataFrame]:
     """``[U_1, ..., U_levels]`` as ``(state, u)`` tables.
 
@@ -116,7 +142,7 @@ def horizon_levels(
         for k in range(1, start)
     ] + ([previous] if start else [])
     for k in range(start + 1, levels + 1):
-        current = _next_level(rewarded, previous, gamma)
+        current = _next_level(rewarded, previous, gamma, broadcast)
         if store and (k % every == 0 or k == levels):
             current = write_table(current, f"{store}/level={k}")
         out.append(current)
@@ -129,24 +155,32 @@ def prepare_edges(
     rewards: DataFrame | None = None,
     default_reward: float = DEFAULT_REWARD,
     store: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Rewarded edges ``(antecedent, consequent, pr)``, written once to ``store/edges`` if given.
-
-    Every level reads them, so they are materialised: as a parquet table in
-    the store, else as a cached table partitioned by consequent (the key every
-    level joins on).
+    """Rewarded edges ``(antecedent, consequent, pr)``, written once as a table bucketed by antecedent.
+
+    Every level reads them and takes a ``max`` per antecedent; bucketing by
+    antecedent lets each level read them already partitioned, so no level
+    shuffles the edges.  The table is written to ``store/edges`` (else to a
+    fresh folder below the checkpoint folder), which also cuts the lineage
+    back to the log.  Its catalog entry is dropped at once; the returned
+    DataFrame keeps the bucketed scan.  ``buckets`` defaults to
+    ``spark.sql.shuffle.partitions``.
     """
-    rewarded = _rewarded(edges, rewards, default_reward)
-    if store is None:
-        return rewarded.repartition("consequent").cache()
-    folder = f"{store}/edges"
     spark = edges.sparkSession
-    if is_complete(spark, folder):
-        return spark.read.parquet(folder)
-    return write_table(rewarded, folder)
+    rewarded = _rewarded(edges, rewards, default_reward)
+    folder = f"{store}/edges" if store else new_run_dir(spark, "edges")
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"nextitem_edges_{uuid.uuid4().hex}"
+    rewarded.write.mode("overwrite").bucketBy(count, "antecedent").option("path", folder).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return table
 
 
-def _values_from_level(rewarded: DataFrame, level: DataFrame | None, gamma: float, depth: int) -> DataFrame:
+def _values_from_level(
+    rewarded: DataFrame, level: DataFrame | None, gamma: float, depth: int, broadcast: bool = False
+) -> DataFrame:
     if depth <= 0:
         return rewarded.select(
             F.col("antecedent").alias("premise"), F.col("consequent").alias("conclusion"), F.lit(0.0).alias("value")
@@ -155,8 +189,7 @@ def _values_from_level(rewarded: DataFrame, level: DataFrame | None, gamma: floa
         return rewarded.select(
             F.col("antecedent").alias("premise"), F.col("consequent").alias("conclusion"), F.col("pr").alias("value")
         )
-    below = level.select(F.col("state").alias("consequent"), "u")
-    return rewarded.join(below, "consequent", "left").select(
+    return rewarded.join(_below(level, broadcast), "consequent", "left").select(
         F.col("antecedent").alias("premise"),
         F.col("consequent").alias("conclusion"),
         (F.col("pr") + F.lit(float(gamma)) * F.coalesce(F.col("u"), F.lit(0.0))).alias("value"),
@@ -174,8 +207,9 @@ def fit_action_values(
 ) -> DataFrame:
     """``(premise, conclusion, value)``: one row per edge of ``(antecedent, consequent, probability)``."""
     rewarded = prepare_edges(edges, rewards, default_reward, store)
-    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, every)
-    return _values_from_level(rewarded, levels[-1] if levels else None, gamma, depth)
+    small = broadcast_levels(rewarded)
+    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, every, small)
+    return _values_from_level(rewarded, levels[-1] if levels else None, gamma, depth, small)
 
 
 def depth_sweep(
@@ -188,7 +222,7 @@ def depth_sweep(
 ) -> DataFrame:
     """``(premise, conclusion, depth, value)`` for every depth limit 1..max_depth from one pass of levels."""
     rewarded = prepare_edges(edges, rewards, default_reward, store)
-    levels = horizon_levels(rewarded, gamma, max_depth - 1, store)
+    levels = horizon_levels(rewarded, gamma, max_depth - 1, store, 1, broadcast_levels(rewarded))
     tagged = [lvl.select("state", "u", F.lit(k + 2).alias("depth")) for k, lvl in enumerate(levels)]
     by_depth = tagged[0]
     for t in tagged[1:]:
@@ -236,8 +270,10 @@ def converged_action_values(
     """
     rewarded = prepare_edges(edges, rewards, default_reward, store)
     max_step = rewarded.agg(F.max(F.abs("pr"))).first()[0] or 0.0
-    levels = horizon_levels(rewarded, gamma, levels_for_tolerance(float(max_step), gamma, tolerance), store, 8)
-    return _values_from_level(rewarded, levels[-1], gamma, 2)
+    small = broadcast_levels(rewarded)
+    count = levels_for_tolerance(float(max_step), gamma, tolerance)
+    levels = horizon_levels(rewarded, gamma, count, store, 8, small)
+    return _values_from_level(rewarded, levels[-1], gamma, 2, small)
 
 
 def state_values(
@@ -250,7 +286,7 @@ def state_values(
 ) -> DataFrame:
     """``(state, value)``: ``R(state) + W_1(state)`` for every state of the graph."""
     rewarded = prepare_edges(edges, rewards, default_reward, store)
-    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, 4)
+    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, 4, broadcast_levels(rewarded))
     states = (
         edges.select(F.col("antecedent").alias("state"))
         .union(edges.select(F.col("consequent").alias("state")))

@@ -20,18 +20,22 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session."""
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    key = id(spark.sparkContext)
+    key = id(sc)
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="run-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
+        sc.setCheckpointDir(_LOCAL_ROOTS[key])
     return _LOCAL_ROOTS[key]
 
 
