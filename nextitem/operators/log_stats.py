@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nextitem.functions.log_rules import kept_line
 from nextitem.operators.indexing import dense_index
+from nextitem.workspace import materialize
 from nextitem.operators.transitions import adjacent_pairs, transition_counts, transition_probabilities
 
 
@@ -110,17 +111,20 @@ def sampled_transition_probabilities(kept: DataFrame, fraction: float = 0.1, see
 def reachable_states(counts: DataFrame, steps: int = 4) -> DataFrame:
     """``(state, reach_1, reachable)``: distinct states other than itself reachable in 1..steps edges.
 
-    States get dense ids; each state's reach set is a bitmap in Spark's
-    built-in bitmap format (one row per id bucket of 32768 states).  A level
-    joins edges to the previous level's bitmaps and ORs them per antecedent,
-    so the cost is edges x buckets per level, never the pairs of states.
-    The state's own bit is ORed in at the end and subtracted once, which
-    excludes the state whether or not a cycle leads back to it.
+    ``counts`` holds each (antecedent, consequent) once.  States get dense ids;
+    each state's reach set is a bitmap in Spark's built-in bitmap format (one
+    row per id bucket of 32768 states).  A level joins edges to the previous
+    level's bitmaps and ORs them per antecedent, so the cost is edges x
+    buckets per level, never the pairs of states.  The state's own bit is ORed
+    in at the end and subtracted once, which excludes the state whether or not
+    a cycle leads back to it.  The edges, the id table and the id-tagged
+    edges are written once, since several steps read them.
     """
-    edges = counts.select(F.col("antecedent").alias("x"), F.col("consequent").alias("y")).distinct()
-    states = edges.select(F.col("x").alias("s")).union(edges.select(F.col("y").alias("s"))).distinct()
-    ids = dense_index(states, "s").select("s", (F.col("index") + 1).alias("id"))
-    e = edges.join(ids.select(F.col("s").alias("y"), F.col("id").alias("yid")), "y").select("x", "y", "yid")
+    edges = materialize(counts.select(F.col("antecedent").alias("x"), F.col("consequent").alias("y")), "reach-edges")
+    states = materialize(edges.select(F.col("x").alias("s")).union(edges.select(F.col("y").alias("s"))).distinct(), "reach-states")
+    ids = materialize(dense_index(states, "s").select("s", (F.col("index") + 1).alias("id")), "reach-ids")
+    tagged = edges.join(ids.select(F.col("s").alias("y"), F.col("id").alias("yid")), "y")
+    e = materialize(tagged.select("x", "y", "yid"), "reach-tagged")
 
     def bits(df: DataFrame, key: str, id_col: str) -> DataFrame:
         return df.groupBy(F.col(key).alias("x"), F.bitmap_bucket_number(id_col).alias("b")).agg(
@@ -128,14 +132,14 @@ def reachable_states(counts: DataFrame, steps: int = 4) -> DataFrame:
         )
 
     direct = bits(e, "x", "yid")
+    first = e.groupBy("x").agg(F.count(F.lit(1)).alias("reach_1"))
+    own = bits(ids.withColumnRenamed("s", "x"), "x", "id").join(first.select("x"), "x", "left_semi")
     reach = direct
     for _ in range(steps - 1):
         onward = e.join(reach.select(F.col("x").alias("y"), "b", "bm"), "y").select("x", "b", "bm")
         reach = onward.unionByName(direct).groupBy("x", "b").agg(F.bitmap_or_agg("bm").alias("bm"))
-    own = bits(ids.join(edges.select(F.col("x").alias("s")).distinct(), "s"), "s", "id")
     closed = reach.unionByName(own).groupBy("x", "b").agg(F.bitmap_or_agg("bm").alias("bm"))
     reachable = closed.groupBy("x").agg((F.sum(F.bitmap_count("bm")) - 1).alias("reachable"))
-    first = edges.groupBy("x").agg(F.count(F.lit(1)).alias("reach_1"))
     return first.join(reachable, "x").select(
         F.col("x").alias("state"), "reach_1", F.col("reachable").cast("bigint").alias("reachable")
     )

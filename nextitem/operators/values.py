@@ -77,10 +77,16 @@ def reward_coverage(edges: DataFrame, rewards: DataFrame, default_reward: float
     )
 
 
-def _rewarded(edges: DataFrame, rewards: DataFrame | None, default_reward: float) -> DataFrame:
-    """``(antecedent, consequent, pr)`` with ``pr = p * R(consequent)``."""
-    with_reward = attach_rewards(edges, rewards, default_reward)
-    return with_reward.select("antecedent", "consequent", (F.col("probability") * F.col("reward")).alias("pr"))
+def _rewarded(edges: DataFrame, rewards: DataFrame | None, default_reward: float, keys=()) -> DataFrame:
+    """``(*keys, antecedent, consequent, pr)`` with ``pr = p * R(consequent)``."""
+    r = F.coalesce(F.col("_reward").cast("double"), F.lit(float(default_reward)))
+    if rewards is None:
+        r = F.lit(float(default_reward))
+        with_reward = edges
+    else:
+        by_state = rewards.select(F.col("state").alias("consequent"), F.col("reward").alias("_reward"))
+        with_reward = edges.join(by_state, "consequent", "left")
+    return with_reward.select(*keys, "antecedent", "consequent", (F.col("probability") * r).alias("pr"))
 
 
 # Largest level (one row per state) that is broadcast to the edges; larger
@@ -88,12 +94,14 @@ def _rewarded(edges: DataFrame, rewards: DataFrame | None, default_reward: float
 MAX_BROADCAST_STATES = 2_000_000
 
 
-def _below(level: DataFrame, broadcast: bool) -> DataFrame:
-    below = level.select(F.col("state").alias("consequent"), "u")
+def _below(level: DataFrame, broadcast: bool, keys=()) -> DataFrame:
+    below = level.select(*keys, F.col("state").alias("consequent"), "u")
     return F.broadcast(below) if broadcast else below
 
 
-def _next_level(rewarded: DataFrame, previous: DataFrame | None, gamma: float, broadcast: bool = False) -> DataFrame:
+def _next_level(
+    rewarded: DataFrame, previous: DataFrame | None, gamma: float, broadcast: bool = False, keys=()
+) -> DataFrame:
     """``(state, u)``: one level of the horizon table from the level below it.
 
     The edges are partitioned by antecedent, so with the previous level
@@ -101,17 +109,17 @@ def _next_level(rewarded: DataFrame, previous: DataFrame | None, gamma: float, b
     without a shuffle.
     """
     if previous is None:
-        step = rewarded.select("antecedent", F.col("pr").alias("step"))
+        step = rewarded.select(*keys, "antecedent", F.col("pr").alias("step"))
     else:
-        step = rewarded.join(_below(previous, broadcast), "consequent", "left").select(
-            "antecedent", (F.col("pr") + F.lit(float(gamma)) * F.coalesce(F.col("u"), F.lit(0.0))).alias("step")
+        step = rewarded.join(_below(previous, broadcast, keys), [*keys, "consequent"], "left").select(
+            *keys, "antecedent", (F.col("pr") + F.lit(float(gamma)) * F.coalesce(F.col("u"), F.lit(0.0))).alias("step")
         )
-    return step.groupBy("antecedent").agg(F.max("step").alias("u")).withColumnRenamed("antecedent", "state")
+    return step.groupBy(*keys, "antecedent").agg(F.max("step").alias("u")).withColumnRenamed("antecedent", "state")
 
 
-def broadcast_levels(rewarded: DataFrame, max_states: int = MAX_BROADCAST_STATES) -> bool:
+def broadcast_levels(rewarded: DataFrame, max_states: int = MAX_BROADCAST_STATES, keys=()) -> bool:
     """True when a level (one row per antecedent) is small enough to broadcast; one count."""
-    states = rewarded.select(F.count_distinct("antecedent")).first()[0]
+    states = rewarded.select(F.count_distinct(*keys, "antecedent")).first()[0]
     return states <= max_states
 
 
@@ -122,6 +130,7 @@ def horizon_levels(
     store: str | None = None,
     every: int = 1,
     broadcast: bool = False,
+    keys=(),
 ) -> list[DataFrame]:
     """``[U_1, ..., U_levels]`` as ``(state, u)`` tables.
 
@@ -142,7 +151,7 @@ def horizon_levels(
         for k in range(1, start)
     ] + ([previous] if start else [])
     for k in range(start + 1, levels + 1):
-        current = _next_level(rewarded, previous, gamma, broadcast)
+        current = _next_level(rewarded, previous, gamma, broadcast, keys)
         if store and (k % every == 0 or k == levels):
             current = write_table(current, f"{store}/level={k}")
         out.append(current)
@@ -156,6 +165,7 @@ def prepare_edges(
     default_reward: float = DEFAULT_REWARD,
     store: str | None = None,
     buckets: int | None = None,
+    keys=(),
 ) -> DataFrame:
     """Rewarded edges ``(antecedent, consequent, pr)``, written once as a table bucketed by antecedent.
 
@@ -168,7 +178,7 @@ def prepare_edges(
     ``spark.sql.shuffle.partitions``.
     """
     spark = edges.sparkSession
-    rewarded = _rewarded(edges, rewards, default_reward)
+    rewarded = _rewarded(edges, rewards, default_reward, keys)
     folder = f"{store}/edges" if store else new_run_dir(spark, "edges")
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"nextitem_edges_{uuid.uuid4().hex}"
@@ -179,17 +189,18 @@ def prepare_edges(
 
 
 def _values_from_level(
-    rewarded: DataFrame, level: DataFrame | None, gamma: float, depth: int, broadcast: bool = False
+    rewarded: DataFrame, level: DataFrame | None, gamma: float, depth: int, broadcast: bool = False, keys=()
 ) -> DataFrame:
     if depth <= 0:
         return rewarded.select(
-            F.col("antecedent").alias("premise"), F.col("consequent").alias("conclusion"), F.lit(0.0).alias("value")
+            *keys, F.col("antecedent").alias("premise"), F.col("consequent").alias("conclusion"), F.lit(0.0).alias("value")
         )
     if level is None:
         return rewarded.select(
-            F.col("antecedent").alias("premise"), F.col("consequent").alias("conclusion"), F.col("pr").alias("value")
+            *keys, F.col("antecedent").alias("premise"), F.col("consequent").alias("conclusion"), F.col("pr").alias("value")
         )
-    return rewarded.join(_below(level, broadcast), "consequent", "left").select(
+    return rewarded.join(_below(level, broadcast, keys), [*keys, "consequent"], "left").select(
+        *keys,
         F.col("antecedent").alias("premise"),
         F.col("consequent").alias("conclusion"),
         (F.col("pr") + F.lit(float(gamma)) * F.coalesce(F.col("u"), F.lit(0.0))).alias("value"),
@@ -204,12 +215,17 @@ def fit_action_values(
     default_reward: float = DEFAULT_REWARD,
     store: str | None = None,
     every: int = 4,
+    keys=(),
 ) -> DataFrame:
-    """``(premise, conclusion, value)``: one row per edge of ``(antecedent, consequent, probability)``."""
-    rewarded = prepare_edges(edges, rewards, default_reward, store)
-    small = broadcast_levels(rewarded)
-    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, every, small)
-    return _values_from_level(rewarded, levels[-1] if levels else None, gamma, depth, small)
+    """``(*keys, premise, conclusion, value)``: one row per edge of ``(*keys, antecedent, consequent, probability)``.
+
+    ``keys`` fit several independent graphs at once (for example one per
+    model version); levels and values never mix rows of different keys.
+    """
+    rewarded = prepare_edges(edges, rewards, default_reward, store, keys=keys)
+    small = broadcast_levels(rewarded, keys=keys)
+    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, every, small, keys)
+    return _values_from_level(rewarded, levels[-1] if levels else None, gamma, depth, small, keys)
 
 
 def depth_sweep(

@@ -94,3 +94,12 @@ def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as a parquet table, replacing the folder, and return the table read back."""
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the checkpoint folder and return it read back.
+
+    Cuts the lineage and computes the plan exactly once, for tables that
+    several later steps read.
+    """
+    return write_table(df, new_run_dir(df.sparkSession, name))
