@@ -40,6 +40,21 @@ def filter_log(
     return log.where(rule).select(order, transaction, item)
 
 
+def drop_marker_items(log: DataFrame, item: str = "itemID", marker_prefix: str = MARKER_PREFIX) -> DataFrame:
+    """Lines naming a real item: the item is set and does not start with the marker prefix."""
+    return log.where(F.col(item).isNotNull() & ~F.col(item).startswith(marker_prefix))
+
+
+def keep_transaction_type(log: DataFrame, trans_type: str = "transType", sale_type: str = SALE_TYPE) -> DataFrame:
+    """Lines whose type text is exactly the sale type."""
+    return log.where(F.coalesce(F.col(trans_type) == F.lit(sale_type), F.lit(False)))
+
+
+def drop_self_transitions(pairs: DataFrame) -> DataFrame:
+    """Pairs of two different items."""
+    return pairs.where(F.col("antecedent") != F.col("consequent"))
+
+
 def _order_columns(order: str | Sequence[str]) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 

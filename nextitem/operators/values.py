@@ -35,7 +35,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextitem.workspace import is_complete, new_run_dir, write_table
@@ -62,6 +62,31 @@ def attach_rewards(edges: DataFrame, rewards: DataFrame | None, default_reward:
     )
 
 
+def discounted_step(probability: Column, reward: Column, gamma: float, depth: int) -> Column:
+    """The value of one step taken ``depth`` steps into a walk: ``p * gamma^depth * R``."""
+    return probability * F.lit(float(gamma) ** depth) * reward
+
+
+def discounted_rewards(
+    edges: DataFrame,
+    rewards: DataFrame | None = None,
+    gamma: float = DEFAULT_GAMMA,
+    depth: int = DEFAULT_DEPTH,
+    default_reward: float = DEFAULT_REWARD,
+) -> DataFrame:
+    """``(antecedent, consequent, depth, step_value)``: each edge's step value at depths 0..depth-1."""
+    with_reward = attach_rewards(edges, rewards, default_reward)
+    per_depth = with_reward.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(depth - 1, 0)))).alias("depth"))
+    if depth <= 0:
+        per_depth = per_depth.where(F.lit(False))
+    return per_depth.select(
+        "antecedent",
+        "consequent",
+        F.col("depth").cast("int").alias("depth"),
+        (F.col("probability") * F.pow(F.lit(float(gamma)), F.col("depth")) * F.col("reward")).alias("step_value"),
+    )
+
+
 def reward_coverage(edges: DataFrame, rewards: DataFrame, default_reward: float = DEFAULT_REWARD) -> DataFrame:
     """``(state, reward, source)`` for every state of the graph; source is 'table' or 'default'."""
     states = (
@@ -321,16 +346,62 @@ def state_values(
     )
 
 
-def greedy_action(values: DataFrame) -> DataFrame:
-    """``(premise, conclusion, value)``: the highest-valued action, ties to the lowest conclusion."""
-    best = F.min_by(F.struct("conclusion", "value"), F.struct(-F.col("value"), F.col("conclusion")))
+def path_values(
+    probes: DataFrame,
+    edges: DataFrame,
+    rewards: DataFrame | None = None,
+    gamma: float = DEFAULT_GAMMA,
+    depth_limit: int = DEFAULT_DEPTH,
+    default_reward: float = DEFAULT_REWARD,
+    store: str | None = None,
+) -> DataFrame:
+    """Adds ``value`` to probes ``(state, probability, depth)``: the best walk that enters
+    ``state`` with ``probability`` at ``depth``.
+
+    ``value = probability * gamma^depth * R(state) + W_{depth+1}(state)``, and 0 from the
+    depth limit on; ``W_{d}`` is ``gamma^d`` times level ``depth_limit - d`` of the horizon table.
+    """
+    rewarded = prepare_edges(edges, rewards, default_reward, store)
+    small = broadcast_levels(rewarded)
+    levels = horizon_levels(rewarded, gamma, max(depth_limit - 1, 0), store, 1, small)
+    spark = probes.sparkSession
+    tagged = [lvl.select("state", "u", F.lit(k + 1).alias("_level")) for k, lvl in enumerate(levels)]
+    by_level = tagged[0] if tagged else spark.createDataFrame([], "state string, u double, _level int")
+    for t in tagged[1:]:
+        by_level = by_level.unionByName(t)
+    if rewards is not None:
+        given = rewards.select("state", F.col("reward").cast("double").alias("_reward"))
+        probes = probes.join(given, "state", "left")
+    else:
+        probes = probes.withColumn("_reward", F.lit(None).cast("double"))
+    reward = F.coalesce(F.col("_reward"), F.lit(float(default_reward)))
+    with_level = probes.withColumn("_level", F.lit(depth_limit) - F.col("depth") - 1)
+    joined = with_level.join(by_level, ["state", "_level"], "left")
+    step = F.col("probability") * F.pow(F.lit(float(gamma)), F.col("depth")) * reward
+    onward = F.pow(F.lit(float(gamma)), F.col("depth") + 1) * F.coalesce(F.col("u"), F.lit(0.0))
+    value = F.when(F.col("depth") >= depth_limit, F.lit(0.0)).otherwise(step + onward)
+    return joined.withColumn("value", value).drop("_reward", "_level", "u")
+
+
+def select_action(values: DataFrame, order: Column) -> DataFrame:
+    """``(premise, conclusion, value)``: per premise, the action that comes first in ``order``.
+
+    ``order`` is any expression over the action's columns (smallest first);
+    ties go to the lowest conclusion.
+    """
+    chosen = F.min_by(F.struct("conclusion", "value"), F.struct(order, F.col("conclusion")))
     return (
         values.groupBy("premise")
-        .agg(best.alias("_best"))
-        .select("premise", F.col("_best.conclusion").alias("conclusion"), F.col("_best.value").alias("value"))
+        .agg(chosen.alias("_c"))
+        .select("premise", F.col("_c.conclusion").alias("conclusion"), F.col("_c.value").alias("value"))
     )
 
 
+def greedy_action(values: DataFrame) -> DataFrame:
+    """``(premise, conclusion, value)``: the highest-valued action, ties to the lowest conclusion."""
+    return select_action(values, -F.col("value"))
+
+
 def premise_action_summary(values: DataFrame) -> DataFrame:
     """``(premise, actions, best_value, worst_value, mean_value)`` per premise."""
     return values.groupBy("premise").agg(

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from nextitem.functions.log_rules import END_STATE, kept_line
 from nextitem.operators import log_quality, log_stats, policy, transitions, values
 from nextitem.sources import model_csv, tables
-from nextitem.workspace import new_run_dir, write_table
+from nextitem.workspace import materialize, new_run_dir, write_table
 
 PROBABILITY_SCHEMA = StructType(
     [
@@ -129,6 +129,16 @@ def validate_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_quality.validate_rewards(_rewards(spark, tables_dir), log_quality.kept_items(_log(spark, tables_dir)))
 
 
+def drop_marker_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines that name a real item (no register markers, no missing item)."""
+    return transitions.drop_marker_items(_log(spark, tables_dir))
+
+
+def keep_transaction_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines whose type is exactly the sale type."""
+    return transitions.keep_transaction_type(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- log statistics
 
 def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +184,16 @@ def adjacent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transitions.adjacent_pairs(_kept(spark, tables_dir))
 
 
+def drop_self_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent pairs of kept lines without pairs of an item with itself."""
+    return transitions.drop_self_transitions(transitions.adjacent_pairs(_kept(spark, tables_dir)))
+
+
+def mark_endings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent pairs of kept lines plus each transaction's last item paired with the end state."""
+    return transitions.adjacent_pairs(_kept(spark, tables_dir), end_state=END_STATE)
+
+
 def transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, tables_dir)
 
@@ -247,6 +267,27 @@ def fit_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fitted_model(spark, tables_dir)
 
 
+def discounted_reward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transition's one-step value ``p * gamma^d * R`` at depths 0..9."""
+    return values.discounted_rewards(_edges(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH)
+
+
+def path_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best depth-10 walk entering each transition's destination with its probability at depths 0..9."""
+    edges = materialize(_edges(spark, tables_dir), "probe-edges")
+    probes = (
+        edges.select(F.col("consequent").alias("state"), "probability")
+        .distinct()
+        .select("state", "probability", F.explode(F.sequence(F.lit(0), F.lit(DEPTH - 1))).alias("depth"))
+    )
+    return values.path_values(probes, edges, _rewards(spark, tables_dir), GAMMA, DEPTH, store=new_run_dir(spark, "probes"))
+
+
+def select_by_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored model's choice per premise under the greedy ordering (highest value first)."""
+    return values.select_action(_model(spark, tables_dir), -F.col("value"))
+
+
 def train_with_end_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fitted_model(spark, tables_dir, end_state=END_STATE)
 

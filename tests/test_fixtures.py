@@ -188,3 +188,18 @@ def test_model_value_parsing(spark):
     model = spark.createDataFrame([("P", f"C{i}", t) for i, t in enumerate(texts)], "premise string, conclusion string, value string")
     got = {r.conclusion: r.value for r in policy.valid_model(model).collect()}
     assert got == {"C0": 1.5, "C1": 2.0, "C2": 8.19e-4, "C3": -3.0, "C10": 0.5, "C11": 7.0}
+
+
+def test_path_value_probe(spark, graph):
+    rewards = spark.createDataFrame(REWARDS, "state string, reward double")
+    probes = spark.createDataFrame([("F", 1.0, 0), ("F", 1.0, 4), ("I", 0.5, 1)], "state string, probability double, depth int")
+    got = {(r.state, r.depth): r.value for r in values.path_values(probes, graph, rewards, 0.5, 4).collect()}
+    assert got == {("F", 0): 3.375, ("F", 4): 0.0, ("I", 1): 0.25}
+
+
+def test_discounted_step_and_policy_order(spark, graph):
+    steps = values.discounted_rewards(graph, None, 0.5, 3).where("antecedent = 'A' AND consequent = 'B'")
+    assert sorted((r.depth, r.step_value) for r in steps.collect()) == [(0, 0.5), (1, 0.25), (2, 0.125)]
+    table = spark.createDataFrame([("s", "A", 0.2), ("s", "B", 0.7), ("s", "C", 0.2)], "premise string, conclusion string, value double")
+    lowest = values.select_action(table, F.col("value"))
+    assert [tuple(r) for r in lowest.collect()] == [("s", "A", 0.2)]
