@@ -28,3 +28,17 @@ def dense_index(keys: DataFrame, key: str) -> DataFrame:
     return within.join(F.broadcast(offsets), "_bucket").select(
         *[c for c in keys.columns], (F.col("_offset") + F.col("_pos")).cast("bigint").alias("index")
     )
+
+
+# Largest lookup table (rows) that joins send whole to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``table`` marked for broadcast when it has at most ``max_rows`` rows (one count).
+
+    Beyond the bound the join shuffles both sides, and adaptive execution
+    splits a hot key on the large side into several tasks.
+    """
+    rows = table.select(F.count(F.lit(1))).first()[0]
+    return F.broadcast(table) if rows <= max_rows else table

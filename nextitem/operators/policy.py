@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from nextitem.functions.draws import explores, slot_hash
 from nextitem.functions.model_text import is_padded, parse_value
-from nextitem.operators.indexing import dense_index
+from nextitem.operators.indexing import MAX_BROADCAST_ROWS, broadcast_if_small, dense_index
+from nextitem.workspace import materialize
 
 DEFAULT_SEED = 42
 DEFAULT_EPSILON = 0.1
@@ -79,9 +80,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def greedy_slots(requests: DataFrame, model: DataFrame) -> DataFrame:
-    """``(request_id, slot, item)`` for slots 1..min(amount, actions) of every served request."""
+    """``(request_id, slot, item)`` for slots 1..min(amount, actions) of every served request.
+
+    Requests grow with traffic and one state can be asked for far more than
+    others; the ranked model does not grow with traffic, so it is broadcast
+    when a count shows it is small, and the requests are never shuffled by state.
+    """
     asked = distinct_requests(requests).where(F.col("state").isNotNull() & (F.col("amount") > 0))
-    ranked = rank_actions(model)
+    ranked = broadcast_if_small(rank_actions(model))
     joined = asked.join(ranked, (asked["state"] == ranked["premise"]) & (ranked["rank"] <= asked["amount"]))
     return joined.select("request_id", F.col("rank").alias("slot"), F.col("conclusion").alias("item"))
 
@@ -91,26 +97,18 @@ def explore_flags(slots: DataFrame, seed: int = DEFAULT_SEED, epsilon: float = D
     return slots.select("request_id", "slot", explores(seed, epsilon, F.col("request_id"), F.col("slot")).alias("explore"))
 
 
-def random_unused_states(
-    slots: DataFrame,
-    pool: DataFrame,
-    seed: int = DEFAULT_SEED,
-    epsilon: float = DEFAULT_EPSILON,
-    attempts: int = DEFAULT_ATTEMPTS,
+def _draws_by_join(
+    slots: DataFrame, pool: DataFrame, size: int, seed: int, epsilon: float, attempts: int
 ) -> DataFrame:
-    """``(request_id, slot, attempt, drawn)`` for every exploring slot.
+    """``(request_id, slot, attempt, drawn)`` for exploring slots, for pools too large to broadcast.
 
-    ``attempt`` is the first draw not in the request's greedy list and
-    ``drawn`` its state; both are null when every attempt was rejected.  Only
-    exploring slots are expanded, into at most ``attempts`` rows each.
+    Exploring slots expand into ``attempts`` rows, join the pool by index,
+    drop draws in the request's greedy list and keep the first attempt.
     """
-    size = pool.select(F.count(F.lit(1))).scalar()
     exploring = slots.where(explores(seed, epsilon, F.col("request_id"), F.col("slot"))).select("request_id", "slot")
     tries = exploring.select(
         "request_id", "slot", F.explode(F.sequence(F.lit(1), F.lit(int(attempts)))).alias("attempt")
-    ).withColumn(
-        "pool_index", F.pmod(slot_hash(seed, F.col("request_id"), F.col("slot"), F.col("attempt")), size)
-    )
+    ).withColumn("pool_index", F.pmod(slot_hash(seed, F.col("request_id"), F.col("slot"), F.col("attempt")), F.lit(size)))
     drawn = tries.join(pool.select("pool_index", F.col("premise").alias("drawn")), "pool_index")
     used = slots.select("request_id", F.col("item").alias("drawn")).distinct()
     fresh = drawn.join(used, ["request_id", "drawn"], "left_anti")
@@ -120,6 +118,61 @@ def random_unused_states(
     )
 
 
+def with_draws(
+    slots: DataFrame,
+    pool: DataFrame,
+    seed: int = DEFAULT_SEED,
+    epsilon: float = DEFAULT_EPSILON,
+    attempts: int = DEFAULT_ATTEMPTS,
+    max_pool: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Slots with ``explore``, ``attempt`` and ``drawn`` (both null unless a draw replaced the item).
+
+    The pool is written once (it is read by every lookup).  When it has at
+    most ``max_pool`` states (one count), every slot
+    row carries its request's greedy list (a window over rows already
+    partitioned by request) and looks up its draws in the broadcast pool, so
+    the whole policy runs without another shuffle of the requests.  Larger
+    pools are joined by index instead.
+    """
+    pool = materialize(pool.select("pool_index", "premise"), "pool")
+    size = pool.select(F.count(F.lit(1))).first()[0]
+    flagged = slots.withColumn("explore", explores(seed, epsilon, F.col("request_id"), F.col("slot")))
+    if size == 0 or epsilon <= 0:
+        return flagged.withColumn("attempt", F.lit(None).cast("int")).withColumn("drawn", F.lit(None).cast("string"))
+    if size > max_pool:
+        draws = _draws_by_join(slots, pool, size, seed, epsilon, attempts)
+        return flagged.join(draws, ["request_id", "slot"], "left")
+    listed = flagged.withColumn("_greedy", F.collect_list("item").over(Window.partitionBy("request_id")))
+    valid = []
+    for a in range(1, attempts + 1):
+        lookup = F.broadcast(pool.select(F.col("pool_index").alias(f"_i{a}"), F.col("premise").alias(f"_d{a}")))
+        index = F.when(
+            F.col("explore"), F.pmod(slot_hash(seed, F.col("request_id"), F.col("slot"), F.lit(a)), F.lit(size))
+        )
+        listed = listed.withColumn(f"_k{a}", index).join(lookup, F.col(f"_k{a}") == F.col(f"_i{a}"), "left")
+        valid.append((a, F.col(f"_d{a}").isNotNull() & ~F.array_contains(F.col("_greedy"), F.col(f"_d{a}"))))
+    attempt = F.coalesce(*[F.when(ok, F.lit(a)) for a, ok in valid]).cast("int")
+    drawn = F.coalesce(*[F.when(ok, F.col(f"_d{a}")) for a, ok in valid])
+    return listed.select(*slots.columns, "explore", attempt.alias("attempt"), drawn.alias("drawn"))
+
+
+def random_unused_states(
+    slots: DataFrame,
+    pool: DataFrame,
+    seed: int = DEFAULT_SEED,
+    epsilon: float = DEFAULT_EPSILON,
+    attempts: int = DEFAULT_ATTEMPTS,
+) -> DataFrame:
+    """``(request_id, slot, attempt, drawn)`` for every exploring slot.
+
+    ``attempt`` is the first draw not in the request's greedy list and
+    ``drawn`` its state; both are null when every attempt was rejected.
+    """
+    out = with_draws(slots, pool, seed, epsilon, attempts)
+    return out.where(F.col("explore")).select("request_id", "slot", "attempt", "drawn")
+
+
 def epsilon_greedy(
     requests: DataFrame,
     model: DataFrame,
@@ -133,8 +186,8 @@ def epsilon_greedy(
     if epsilon <= 0:
         return slots.select("request_id", "slot", "item", F.lit(False).alias("explored"))
     pool = state_catalog(model) if pool is None else pool
-    draws = random_unused_states(slots, pool, seed, epsilon, attempts).where(F.col("drawn").isNotNull())
-    return slots.join(draws, ["request_id", "slot"], "left").select(
+    out = with_draws(slots, pool, seed, epsilon, attempts)
+    return out.select(
         "request_id",
         "slot",
         F.coalesce(F.col("drawn"), F.col("item")).alias("item"),
@@ -156,36 +209,23 @@ def exploration_rate(
     """
     slots = greedy_slots(requests, model)
     pool = state_catalog(model)
-    size = pool.select(F.count(F.lit(1))).scalar()
-    draws = random_unused_states(slots, pool, seed, epsilon, attempts)
-    in_pool = (
-        slots.join(pool.select(F.col("premise").alias("item")), "item", "left_semi")
-        .groupBy("request_id")
-        .agg(F.countDistinct("item").alias("_u"))
-    )
-    per_slot = (
-        slots.join(in_pool, "request_id", "left")
-        .join(draws, ["request_id", "slot"], "left")
-        .select(
-            explores(seed, epsilon, F.col("request_id"), F.col("slot")).alias("_explore"),
-            F.col("drawn").isNotNull().alias("_replaced"),
-            (
-                F.lit(float(epsilon))
-                * (F.lit(1.0) - F.pow(F.coalesce(F.col("_u"), F.lit(0)) / size, F.lit(float(attempts))))
-            ).alias("_expected"),
-        )
-    )
-    return per_slot.agg(
+    size = pool.select(F.count(F.lit(1))).first()[0]
+    members = broadcast_if_small(pool.select(F.col("premise").alias("item"), F.lit(True).alias("_member")).distinct())
+    marked = with_draws(slots, pool, seed, epsilon, attempts).join(members, "item", "left")
+    pool_items = F.collect_set(F.when(F.col("_member"), F.col("item"))).over(Window.partitionBy("request_id"))
+    share = F.size(pool_items) / F.lit(float(max(size, 1)))
+    expected = F.lit(float(epsilon)) * (F.lit(1.0) - F.pow(share, F.lit(float(attempts))))
+    return marked.select("explore", "drawn", expected.alias("_expected")).agg(
         F.count(F.lit(1)).alias("slots"),
-        F.count(F.when(F.col("_explore"), 1)).alias("exploring"),
-        F.count(F.when(F.col("_replaced"), 1)).alias("replaced"),
+        F.count(F.when(F.col("explore"), 1)).alias("exploring"),
+        F.count(F.when(F.col("drawn").isNotNull(), 1)).alias("replaced"),
         F.coalesce(F.sum("_expected"), F.lit(0.0)).alias("expected_replaced"),
     )
 
 
 def recommendation_outcomes(requests: DataFrame, model: DataFrame) -> DataFrame:
     """``(request_id, outcome, items)``: null_state, bad_amount, unknown_state or served."""
-    actions = model.groupBy("premise").agg(F.count(F.lit(1)).alias("_actions"))
+    actions = broadcast_if_small(model.groupBy("premise").agg(F.count(F.lit(1)).alias("_actions")))
     reqs = distinct_requests(requests)
     joined = reqs.join(actions, reqs["state"] == actions["premise"], "left")
     outcome = (
@@ -201,6 +241,7 @@ def recommendation_outcomes(requests: DataFrame, model: DataFrame) -> DataFrame:
 def model_transform(requests: DataFrame, model: DataFrame) -> DataFrame:
     """``(request_id, premise, conclusion, value)``: every model row of each request's state."""
     reqs = distinct_requests(requests).where(F.col("state").isNotNull())
+    model = broadcast_if_small(model)
     return reqs.join(model, reqs["state"] == model["premise"]).select("request_id", "premise", "conclusion", "value")
 
 
