@@ -12,8 +12,9 @@ operator here is a DataFrame -> DataFrame function over built-in expressions:
   nothing extra);
 * ``transition_probabilities`` divides by the antecedent's total.
 
-Transactions are bounded in length, so the window's partitions are small even
-when one item holds a large share of all lines.
+Pairing collapses copies of a line before its shuffle and windows over blocks
+of the arrival order, so neither a line delivered very many times nor a very
+long transaction lands in one task; counting combines a hub item map-side.
 """
 
 from __future__ import annotations
@@ -59,6 +60,11 @@ def _order_columns(order: str | Sequence[str]) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
 
+# Arrival-order values per block when pairing lines: a window never holds more
+# than one block of one transaction, however long the transaction.
+SEQ_BLOCK = 1 << 16
+
+
 def adjacent_pairs(
     kept: DataFrame,
     transaction: str = "transactID",
@@ -67,6 +73,7 @@ def adjacent_pairs(
     end_state: str | None = None,
     distinct_lines: bool = False,
     extra: Sequence[str] = (),
+    block: int = SEQ_BLOCK,
 ) -> DataFrame:
     """Each kept line paired with the next line of its transaction.
 
@@ -74,11 +81,61 @@ def adjacent_pairs(
     ``extra`` columns of the antecedent line and ``next_<col>`` for each extra
     column of the consequent line.  A transaction of n lines gives n - 1 pairs;
     with ``end_state`` its last line also pairs with that state, so it gives n.
-    Pairs of equal items are kept here.  With ``distinct_lines`` a line that
-    repeats the order value of the line before it (a double delivery) is
-    dropped before pairing.
+    Pairs of equal items are kept here; a line delivered twice pairs with its
+    copy.  With ``distinct_lines`` copies of a line count once.
+
+    With one numeric order column, copies of a line are first collapsed into
+    one row with a copy count (partially aggregated before the shuffle, so a
+    line repeated very often is combined map-side).  The window then runs per
+    transaction and block of ``block`` order values, so even a very long
+    transaction is spread over many tasks.  The last line of a block takes
+    the first line of the transaction's next block from a small per-block
+    table; the join needs no shuffle of the lines, which the window has
+    already partitioned by transaction and block.
     """
     cols = _order_columns(order)
+    if len(cols) != 1:
+        return _adjacent_pairs_by_window(kept, transaction, item, cols, end_state, distinct_lines, extra)
+    seq = cols[0]
+    fields = [item, *[c for c in extra if c != item]]
+    lines = (
+        kept.groupBy(transaction, seq, *fields)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
+    )
+    payload = F.struct(*[F.col(c) for c in fields])
+    within = Window.partitionBy(transaction, "_block").orderBy(seq)
+    windowed = lines.select(
+        "*", F.lead(payload).over(within).alias("_next"), (F.row_number().over(within) == 1).alias("_first")
+    )
+    heads = windowed.where(F.col("_first")).select(transaction, "_block", payload.alias("_head"))
+    following = heads.select(
+        transaction, "_block", F.lead("_head").over(Window.partitionBy(transaction).orderBy("_block")).alias("_after")
+    )
+    linked = windowed.join(following, [transaction, "_block"], "left")
+    copies = F.lit(1) if distinct_lines else F.col("_copies")
+    rows = linked.select("*", F.coalesce("_next", "_after").alias("_to"), F.explode(F.sequence(F.lit(1), copies)).alias("_k"))
+    last = F.col("_k") == copies
+    consequent = F.when(~last, F.col(item)).otherwise(F.col(f"_to.{item}"))
+    if end_state is not None:
+        consequent = F.when(last & F.col("_to").isNull(), F.lit(end_state)).otherwise(consequent)
+    selected = [F.col(transaction), F.col(seq), F.col(item).alias("antecedent"), consequent.alias("consequent")]
+    for name in extra:
+        selected.append(F.col(name))
+        selected.append(F.when(~last, F.col(name)).otherwise(F.col(f"_to.{name}")).alias(f"next_{name}"))
+    return rows.select(*selected).where(F.col("consequent").isNotNull())
+
+
+def _adjacent_pairs_by_window(
+    kept: DataFrame,
+    transaction: str,
+    item: str,
+    cols: list[str],
+    end_state: str | None,
+    distinct_lines: bool,
+    extra: Sequence[str],
+) -> DataFrame:
+    """Pairs by one window per transaction, for orders of several columns."""
     window = Window.partitionBy(transaction).orderBy(*[F.col(c) for c in cols])
     lines = kept
     if distinct_lines:

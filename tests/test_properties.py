@@ -66,3 +66,31 @@ def test_probabilities_sum_to_one_and_ignore_partitioning(spark, small_tables):
     for (a, _), p in base.items():
         sums[a] = sums.get(a, 0.0) + p
     assert all(math.isclose(s, 1.0, rel_tol=1e-9) for s in sums.values())
+
+
+lines = st.lists(
+    st.tuples(st.sampled_from(["T1", "T2", "T3"]), st.integers(0, 40), st.sampled_from(["A", "B", "C"])),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(lines, st.booleans(), st.booleans())
+def test_pairs_do_not_depend_on_block_size(spark, rows, with_end, distinct):
+    # A seq names one line: repeated seqs below are copies of that line (its first item wins).
+    first = {}
+    for t, seq, item in rows:
+        first.setdefault(seq, (t, item))
+    table = [(seq, *first[seq]) for _, seq, _ in rows]
+    kept = spark.createDataFrame(table, "seq bigint, transactID string, itemID string")
+    end = "#END#" if with_end else None
+
+    def pairs(block):
+        out = transitions.adjacent_pairs(kept, end_state=end, distinct_lines=distinct, block=block, extra=("itemID",))
+        return sorted(tuple(r) for r in out.collect())
+
+    reference = transitions.adjacent_pairs(kept.withColumn("_o", kept["seq"]), order=["seq", "_o"], end_state=end,
+                                           distinct_lines=distinct, extra=("itemID",))
+    expected = sorted(tuple(r) for r in reference.collect())
+    assert pairs(2) == pairs(3) == pairs(1 << 16) == expected
