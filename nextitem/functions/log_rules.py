@@ -57,6 +57,12 @@ def reject_reason(
     )
 
 
+def register_of(file_name: str = "file_name") -> Column:
+    """Register code in a log file name ``tlog_YYYYMMDD_rNNNNN.psv`` (``rNNNNN``), or null."""
+    code = F.regexp_extract(F.col(file_name), r"_(r\d+)\.", 1)
+    return F.when(code != "", code)
+
+
 def delivery_day(file_name: str = "file_name") -> Column:
     """Delivery date encoded in a log file name ``tlog_YYYYMMDD_rNNNNN.psv``."""
     digits = F.regexp_extract(F.col(file_name), r"(\d{8})", 1)

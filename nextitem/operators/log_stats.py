@@ -8,7 +8,7 @@ a hub item holding a large share of the lines is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextitem.functions.log_rules import kept_line
@@ -143,3 +143,30 @@ def reachable_states(counts: DataFrame, steps: int = 4) -> DataFrame:
     return first.join(reachable, "x").select(
         F.col("x").alias("state"), "reach_1", F.col("reachable").cast("bigint").alias("reachable")
     )
+
+
+def transition_drift(pairs: DataFrame, group: str) -> DataFrame:
+    """``(group, antecedent, pairs, tv_distance)``: how far each group's next-item distribution
+    of an item lies from the distribution over all groups.
+
+    ``pairs`` holds ``group, antecedent, consequent`` for pairs of different
+    items.  The total variation distance is half the sum over consequents of
+    ``|p_group(c | a) - p(c | a)|``; consequents the group never saw add
+    ``p(c | a)`` each, which is ``1 - sum of p over the group's consequents``.
+    """
+    counts = pairs.groupBy(group, "antecedent", "consequent").agg(F.count(F.lit(1)).alias("_n"))
+    overall = transition_probabilities(
+        counts.groupBy("antecedent", "consequent").agg(F.sum("_n").alias("frequency"))
+    ).withColumnRenamed("probability", "_p")
+    local = counts.select(
+        group, "antecedent", "consequent", "_n",
+        (F.col("_n") / F.sum("_n").over(Window.partitionBy(group, "antecedent"))).alias("_q"),
+    )
+    joined = local.join(overall, ["antecedent", "consequent"])
+    per_item = joined.groupBy(group, "antecedent").agg(
+        F.sum("_n").alias("pairs"),
+        F.sum(F.abs(F.col("_q") - F.col("_p"))).alias("_seen"),
+        F.sum("_p").alias("_covered"),
+    )
+    distance = F.lit(0.5) * (F.col("_seen") + F.greatest(F.lit(1.0) - F.col("_covered"), F.lit(0.0)))
+    return per_item.select(group, "antecedent", "pairs", distance.alias("tv_distance"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from nextitem.functions.log_rules import END_STATE, kept_line
+from nextitem.functions.log_rules import END_STATE, kept_line, register_of
 from nextitem.operators import log_quality, log_stats, policy, transitions, values
 from nextitem.sources import model_csv, tables
 from nextitem.workspace import materialize, new_run_dir, write_table
@@ -174,6 +174,15 @@ def heavy_hitter_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_stats.heavy_hitter_pairs(_counts(spark, tables_dir))
 
 
+def register_transition_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per register and item: pairs seen and the total variation distance between the register's
+    next-item distribution and the one over all registers."""
+    log = _log(spark, tables_dir).withColumn("register", register_of())
+    kept = log.where(kept_line() & F.col("register").isNotNull()).select("seq", "transactID", "itemID", "register")
+    pairs = transitions.drop_self_transitions(transitions.adjacent_pairs(kept, extra=("register",)))
+    return log_stats.transition_drift(pairs, "register")
+
+
 def sampled_transition_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_stats.sampled_transition_probabilities(_kept(spark, tables_dir))
 
