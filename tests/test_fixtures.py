@@ -1,4 +1,4 @@
-"""The reference behaviour on small hand-made tables, plus edge cases."""
+"""Expected behaviour on small hand-made tables, plus edge cases."""
 
 from __future__ import annotations
 

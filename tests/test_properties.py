@@ -14,7 +14,7 @@ STATES = list("ABCDEF")
 
 
 def plain_value(edges, rewards, gamma, depth):
-    """The depth-limited recursion over edges, as a reference."""
+    """The depth-limited recursion over edges, written out plainly to compare against."""
     out = {}
     by_state = {}
     for a, c, p in edges:
@@ -90,7 +90,7 @@ def test_pairs_do_not_depend_on_block_size(spark, rows, with_end, distinct):
         out = transitions.adjacent_pairs(kept, end_state=end, distinct_lines=distinct, block=block, extra=("itemID",))
         return sorted(tuple(r) for r in out.collect())
 
-    reference = transitions.adjacent_pairs(kept.withColumn("_o", kept["seq"]), order=["seq", "_o"], end_state=end,
+    plain = transitions.adjacent_pairs(kept.withColumn("_o", kept["seq"]), order=["seq", "_o"], end_state=end,
                                            distinct_lines=distinct, extra=("itemID",))
-    expected = sorted(tuple(r) for r in reference.collect())
+    expected = sorted(tuple(r) for r in plain.collect())
     assert pairs(2) == pairs(3) == pairs(1 << 16) == expected
