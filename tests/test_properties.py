@@ -94,3 +94,26 @@ def test_pairs_do_not_depend_on_block_size(spark, rows, with_end, distinct):
                                            distinct_lines=distinct, extra=("itemID",))
     expected = sorted(tuple(r) for r in plain.collect())
     assert pairs(2) == pairs(3) == pairs(1 << 16) == expected
+
+
+values_by_seq = st.lists(
+    st.tuples(st.sampled_from(["f1", "f2"]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 1000))),
+    min_size=1,
+    max_size=40,
+    unique_by=lambda r: r[1],
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(values_by_seq)
+def test_running_max_does_not_depend_on_block_size(spark, rows):
+    from nextitem.operators.log_quality import running_max_before
+
+    df = spark.createDataFrame(rows, "file_name string, seq bigint, v bigint")
+    expected = {}
+    for f, seq, _ in rows:
+        earlier = [v for g, s, v in rows if g == f and s < seq and v is not None]
+        expected[seq] = max(earlier) if earlier else None
+    for block in (2, 5, 1 << 16):
+        got = {r.seq: r.prior_max for r in running_max_before(df, "v", keys=("file_name",), block=block).collect()}
+        assert got == expected
