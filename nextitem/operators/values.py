@@ -200,12 +200,15 @@ def prepare_edges(
     fresh folder below the checkpoint folder), which also cuts the lineage
     back to the log.  Its catalog entry is dropped at once; the returned
     DataFrame keeps the bucketed scan.  ``buckets`` defaults to
-    ``spark.sql.shuffle.partitions``.
+    ``spark.sql.shuffle.partitions``, at most twice the session's default
+    parallelism (every level reads every bucket).
     """
     spark = edges.sparkSession
     rewarded = _rewarded(edges, rewards, default_reward, keys)
     folder = f"{store}/edges" if store else new_run_dir(spark, "edges")
-    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = buckets or min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism
+    )
     name = f"nextitem_edges_{uuid.uuid4().hex}"
     rewarded.write.mode("overwrite").bucketBy(count, "antecedent").option("path", folder).saveAsTable(name)
     table = spark.table(name)
