@@ -77,7 +77,7 @@ def running_max_before(
 
 def late_rows(log: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
     """``(seq, file_name, ts, lateness_seconds)`` for lines more than the threshold older than an earlier line of their file."""
-    lines = dedupe_log(log.where(F.col("ts").isNotNull()).select("seq", "file_name", "ts"))
+    lines = log.where(F.col("ts").isNotNull()).select("seq", "file_name", "ts").distinct()
     marked = running_max_before(lines, "ts", keys=("file_name",))
     seconds = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("prior_max")) / F.lit(1_000_000.0)
     return marked.select("seq", "file_name", "ts", seconds.alias("lateness_seconds")).where(

@@ -18,31 +18,52 @@ from nextitem.operators.transitions import adjacent_pairs, transition_counts, tr
 
 
 def item_popularity(kept: DataFrame) -> DataFrame:
-    """``(item, lines, transactions)`` per kept item: distinct lines and distinct transactions."""
-    per_transaction = kept.groupBy("itemID", "transactID").agg(F.count_distinct("seq").alias("_lines"))
+    """``(item, lines, transactions)`` per kept item: distinct lines and distinct transactions.
+
+    Copies (identical rows) are dropped first with a hash aggregate spread by
+    line; the two counts then combine
+    map-side, so neither a hot item nor a hot transaction reaches one task.
+    """
+    lines = kept.select("seq", "transactID", "itemID").distinct()
+    per_transaction = lines.groupBy("itemID", "transactID").agg(F.count(F.lit(1)).alias("_lines"))
     return per_transaction.groupBy(F.col("itemID").alias("item")).agg(
         F.sum("_lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("transactions")
     )
 
 
 def transaction_stats(log: DataFrame) -> DataFrame:
-    """``(transactID, lines, kept_lines, distinct_items, first_ts, last_ts)`` per transaction."""
-    lines = log.where(F.col("transactID").isNotNull()).repartition("transactID")
-    per_line = lines.groupBy("transactID", "seq").agg(
-        F.max(kept_line()).alias("_kept"), F.first("itemID").alias("_item"), F.min("ts").alias("_ts")
+    """``(transactID, lines, kept_lines, distinct_items, first_ts, last_ts)`` per transaction.
+
+    Lines are first reduced to one row per (transaction, line), then per
+    (transaction, kept item), each combined map-side, so a transaction with a
+    very large share of the log is spread over many tasks.
+    """
+    per_line = (
+        log.where(F.col("transactID").isNotNull())
+        .select("transactID", "seq", "itemID", "transType", "ts")
+        .distinct()
+        .select("transactID", "seq", kept_line().alias("_kept"), F.col("itemID").alias("_item"), F.col("ts").alias("_ts"))
+    )
+    per_item = per_line.groupBy("transactID", F.when(F.col("_kept"), F.col("_item")).alias("_kept_item")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(F.col("_kept"), 1)).alias("_kept_lines"),
+        F.min("_ts").alias("_first"),
+        F.max("_ts").alias("_last"),
     )
-    return per_line.groupBy("transactID").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_kept"), 1)).alias("kept_lines"),
-        F.count_distinct(F.when(F.col("_kept"), F.col("_item"))).alias("distinct_items"),
-        F.min("_ts").alias("first_ts"),
-        F.max("_ts").alias("last_ts"),
+    return per_item.groupBy("transactID").agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_kept_lines").cast("bigint").alias("kept_lines"),
+        F.count("_kept_item").alias("distinct_items"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
     )
 
 
 def transaction_lengths(kept: DataFrame) -> DataFrame:
-    """``(transactID, kept_lines)``: distinct kept lines per transaction."""
-    return kept.groupBy("transactID").agg(F.count_distinct("seq").alias("kept_lines"))
+    """``(transactID, kept_lines)``: distinct kept lines per transaction (copies dropped first,
+    spread by ``seq``, then counted with a map-side partial count)."""
+    lines = kept.select("transactID", "seq").distinct()
+    return lines.groupBy("transactID").agg(F.count(F.lit(1)).alias("kept_lines"))
 
 
 def length_histogram(kept: DataFrame) -> DataFrame:
