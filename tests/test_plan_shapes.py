@@ -28,3 +28,26 @@ def test_filter_and_pruning_reach_the_scan(spark, small_tables):
     assert "PushedFilters: [IsNotNull(transactID), IsNotNull(itemID)" in plan
     assert "StringStartsWith(itemID,__)" in plan
     assert "ReadSchema: struct<seq:bigint,transactID:string,itemID:string,transType:string>" in plan
+
+
+def test_serving_shuffles_requests_once(spark, small_tables):
+    from nextitem.operators import policy
+    from nextitem.sources import tables
+
+    requests = tables.requests(spark, small_tables)
+    model = policy.valid_model(tables.model_import(spark, small_tables))
+    plan = _plan(policy.epsilon_greedy(requests, model))
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert sum("request_id" in line for line in shuffles) == 1
+    assert all("request_id" in line or "premise" in line for line in shuffles)
+
+
+def test_fit_levels_do_not_shuffle_edges(spark, small_tables):
+    from nextitem.operators import values
+
+    edges = jobs.transition_probabilities(spark, small_tables)
+    rewarded = values.prepare_edges(edges)
+    levels = values.horizon_levels(rewarded, 0.5, 3, broadcast=True)
+    plan = _plan(levels[-1])
+    assert "Exchange hashpartitioning" not in plan
+    assert "Bucketed: true" in plan
