@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextitem.workspace import materialize
+from nextitem.workspace import materialize, new_run_dir, write_table
 
 # A word is a run of characters other than the space and the control characters tab to carriage
 # return. ``bytes.split()`` cuts UTF-8 text at exactly these characters.
@@ -29,6 +31,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         conf.set(_CLEANUP, before)
 
 
+def next_step(df: DataFrame, name: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``df`` and stored, with ``df`` written only until then.
+
+    For large tables that one step reads more than once and no later step needs.
+    """
+    spark = df.sparkSession
+    folder = new_run_dir(spark, name)
+    result = stored(step(write_table(df, folder)), name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A 64-bit key of a row's id and text, also where the id is null or repeats.
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextitem.llm.common import row_key, stored
+from nextitem.llm.common import next_step, row_key, stored
 
 GRAM = 16
 SPAN = 64
@@ -158,9 +158,9 @@ def repeated_strings(texts: DataFrame, length: int = 200) -> DataFrame:
     """Where strings of ``length`` bytes repeat in ``texts`` (key, text): key, ``first`` start and how many ``more`` follow."""
     if length < 2 * SPAN:
         raise ValueError(f"length must be at least {2 * SPAN}")
-    ranked = stored(texts.mapInPandas(_run_rows(length), "key bigint, first int, more int, shared bigint, run bigint"), "repeats-runs")
-    several = ranked.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    left = stored(ranked.join(several, "shared", "left_semi"), "repeats-left")
+    ranked = texts.mapInPandas(_run_rows(length), "key bigint, first int, more int, shared bigint, run bigint")
+    several = lambda rows: rows.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    left = next_step(ranked, "repeats-left", lambda rows: rows.join(several(rows), "shared", "left_semi"))
     # One run stands for all that are equal.
     distinct = stored(left.groupBy("shared", "run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "more")).alias("one")), "repeats-distinct")
     whole = left.join(distinct.where("n > 1"), ["shared", "run"], "left_semi").select("key", "first", "more")
