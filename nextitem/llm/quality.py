@@ -9,7 +9,8 @@ its language's median than a long one. The bands come from all texts, so they fo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ from nextitem.llm.common import row_key, stored
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, chars_per_token double, byte_share double, entropy double"
+# Words that a task remembers before it starts anew.
+REMEMBERED = 300_000
 # Bands reach this many times the middle half's width beyond it; a width counts as at least LEAST.
 REACH = 3.5
 LEAST = {"chars_per_token": 0.2, "byte_share": 0.1, "entropy": 0.03}
@@ -58,16 +61,31 @@ def token_fit(ids: np.ndarray, is_byte: np.ndarray) -> tuple[float, float]:
     return float(is_byte[ids].mean()), float(-(counts * np.log2(counts)).sum() / most) if most > 0 else 1.0
 
 
-def measures(text: str, ids: list[int], is_byte: np.ndarray) -> tuple:
-    """The columns of MEASURES for one text with its token ids; the last three are null without words."""
+def measures(text: str, tokens_of: Callable[[list[bytes]], list[int]], is_byte: np.ndarray) -> tuple:
+    """The columns of MEASURES for one text; the last three are null without words."""
     data = text.encode()
     words = data.split()
+    ids = tokens_of(words)
     lines = [line for line in text.split("\n") if line.encode().split()]
     chars = len(b"".join(words).decode())
     fit = (chars / len(ids), *token_fit(np.array(ids), is_byte)) if words and ids else (None, None, None)
     return len(words), chars, len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_window_words(words), *fit
 
 
+def word_tokens(tokenizer) -> Callable[[list[bytes]], list[int]]:
+    """A function from words to their token ids that encodes a word once and remembers it."""
+    known: dict[bytes, list[int]] = {}
+
+    def tokens_of(words: list[bytes]) -> list[int]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set(words) - known.keys())
+        known.update(zip(new, tokenizer.encode([w.decode() for w in new], num_threads=1)))
+        return list(chain.from_iterable(map(known.__getitem__, words)))
+
+    return tokens_of
+
+
 def measure_column(text, model: bytes):
     """A struct column of MEASURES for a text column; null counts as empty. ``model`` is a sentencepiece model."""
 
@@ -78,8 +96,9 @@ def measure_column(text, model: bytes):
         tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         is_byte = np.array([tokenizer.is_byte(i) for i in range(tokenizer.vocab_size())])
         names = [field.split()[0] for field in MEASURES.split(", ")]
+        tokens_of = word_tokens(tokenizer)
         for texts in batches:
-            yield pd.DataFrame([measures(t, tokenizer.encode(t, num_threads=1), is_byte) for t in texts], columns=names)
+            yield pd.DataFrame([measures(t, tokens_of, is_byte) for t in texts], columns=names)
 
     return measure(F.coalesce(text, F.lit("")))
 

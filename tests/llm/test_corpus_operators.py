@@ -146,7 +146,7 @@ def test_targets_above_the_cap_are_shared_out(spark):
 
 def test_license_phrases_and_notices(spark):
     notice = licenses.NOTICES["bsd"][0]
-    texts = ["Under the MIT license, cc-by-nc; under THE mit License", "plain text", "", None, notice.replace("source and", "source or") + " more", "Apache License, Version 2"]
+    texts = ["Under the MIT license, cc-by-nc; under THE mit License", "plain text", "", None, notice.replace("Redistribution", "Copying") + " more", "Apache License, Version 2"]
     got = {r.doc_id: r for r in licenses.license_scan(made(spark, texts)).collect()}
     assert (got[0].n_base, got[0].first_word, got[0].last_word, got[0].base_labels, got[0].score) == (3, 0, 7, "cc-by-nc,mit", 1.0)
     assert (got[1].n_base, got[1].first_word, got[1].labels, got[1].score) == (0, None, "", 0.0)
