@@ -79,7 +79,7 @@ def word_tokens(tokenizer) -> Callable[[list[bytes]], list[int]]:
     def tokens_of(words: list[bytes]) -> list[int]:
         if len(known) > REMEMBERED:
             known.clear()
-        new = list(set(words) - known.keys())
+        new = [w for w in set(words) if w not in known]
         known.update(zip(new, tokenizer.encode([w.decode() for w in new], num_threads=1)))
         return list(chain.from_iterable(map(known.__getitem__, words)))
 

@@ -51,8 +51,7 @@ def _counter(tokenizer_json: str) -> Callable[[list[str]], list[int]]:
         if len(known) > REMEMBERED:
             known = dict(whole)
         pieces: list[list[str] | None] = [None if bound_space.search(t) else t.split(" ") for t in texts]
-        rest = set().union(*(p[1:] for p in pieces if p)) - known.keys()
-        rest = list(rest)
+        rest = [w for w in set().union(*(p[1:] for p in pieces if p)) if w not in known]
         known.update(zip(rest, merged([" " + p for p in rest])))
         # The first piece has no space in front; a text that can't be cut is its own first piece.
         first = merged([t if p is None else p[0] for t, p in zip(texts, pieces)])
