@@ -98,10 +98,13 @@ def daily_transition_counts(kept_with_ts: DataFrame) -> DataFrame:
     return transition_counts(pairs.withColumn("day", F.to_date("next_ts")), keys=("day",))
 
 
-def approx_transactions_per_item(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(item, transactions_est)``: HyperLogLog++ estimate of distinct transactions per item."""
+def approx_transactions_per_item(kept: DataFrame, precision: int = 14) -> DataFrame:
+    """``(item, transactions_est)``: estimate of distinct transactions per item.
+
+    The sketch lists the values of rare items, so their estimates are exact and their buffers small.
+    """
     return kept.groupBy(F.col("itemID").alias("item")).agg(
-        F.approx_count_distinct("transactID", rsd).cast("double").alias("transactions_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("transactID", precision)).cast("double").alias("transactions_est")
     )
 
 

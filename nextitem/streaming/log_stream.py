@@ -5,9 +5,9 @@ Every job keeps its progress in a checkpoint folder: run it again with the
 same folders after a stop and it continues with the files it has not yet
 processed, neither losing nor repeating output.
 
-* ``dedupe_log_stream``: drops double deliveries.  Copies arrive next to each
-  other, so the ``seq`` itself serves as event time and the dedupe state only
-  covers a sliding range of recent ``seq`` values.
+* ``dedupe_log_stream``: drops double deliveries.  Each micro-batch leaves out
+  what is already written, looked up within the batch's own range of ``seq``,
+  so files may arrive in any order and no line is ever too late.
 * ``filter_log_stream``: clean lines to one table, dropped lines with their
   reason to a quarantine table.  Both are written per micro-batch into a
   folder named for the batch id, so a replayed batch overwrites its own output.
@@ -35,9 +35,6 @@ from nextitem.sources.log_files import LOG_SCHEMA
 from nextitem.streaming.carry import carry_pairs
 from nextitem.workspace import is_complete, list_folders, write_table
 
-# Range of seq values within which a double delivery's copy is expected.
-DEDUPE_SEQ_RANGE = 100_000
-
 
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType = LOG_SCHEMA, files_per_trigger: int = 1, file_format: str = "parquet"
@@ -59,21 +56,24 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def dedupe_log_stream(
-    lines: DataFrame, sink: str, checkpoint: str, seq_range: int = DEDUPE_SEQ_RANGE, available_now: bool = True
-) -> StreamingQuery:
-    """Append one row per distinct ``seq`` to the parquet table ``sink``."""
-    # One second past the epoch: an event at the initial watermark (the epoch) would count as late.
-    timed = lines.withColumn("_arrival", F.timestamp_micros(F.col("seq")) + F.expr("INTERVAL 1 SECOND"))
-    unique = timed.withWatermark("_arrival", f"{int(seq_range)} microseconds").dropDuplicatesWithinWatermark(["seq"])
-    writer = (
-        unique.drop("_arrival")
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+def _not_yet_written(batch: DataFrame, batch_id: int, folder: str, key: str) -> DataFrame:
+    """One row per ``key`` of ``batch``, without keys that other micro-batches wrote to ``folder``."""
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates([key])
+    if not any(name.startswith("batch_id=") and name != f"batch_id={batch_id}" for name in list_folders(spark, folder)):
+        return fresh
+    span = batch.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+    written = spark.read.parquet(folder).where((F.col("batch_id") != batch_id) & F.col(key).between(span["low"], span["high"]))
+    return fresh.join(written.select(key), key, "left_anti")
+
+
+def dedupe_log_stream(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write one row per distinct ``seq`` to the table ``sink``, one folder per micro-batch (see ``batch_table``)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _not_yet_written(batch, batch_id, sink, "seq").select(*batch.columns).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def batch_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,26 +176,23 @@ def recommendation_stream(
     seed: int = policy.DEFAULT_SEED,
     epsilon: float = policy.DEFAULT_EPSILON,
     attempts: int = policy.DEFAULT_ATTEMPTS,
-    retry_window: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Answer each arriving request once: ``(request_id, slot, item, explored)`` per batch into ``answers``.
 
     The model and its exploration pool are written once to ``work`` and read
-    by every micro-batch.  Retries repeat the whole request row, so they are
-    dropped within ``retry_window`` of request time; later copies are late
-    data and dropped by the watermark.
+    by every micro-batch.  Retries repeat the whole request row; a request that
+    is answered already is left out, however late its copy arrives.
     """
     fixed_model = write_table(model.select("premise", "conclusion", "value"), f"{work}/model")
     pool = write_table(policy.state_catalog(fixed_model), f"{work}/pool")
-    timed = requests.withColumn("_event", wall_clock_to_instant(F.col("requested_at")))
-    once = timed.withWatermark("_event", retry_window).dropDuplicatesWithinWatermark(["request_id"]).drop("_event")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        out = policy.epsilon_greedy(batch, fixed_model, seed, epsilon, attempts, pool=pool)
+        once = _not_yet_written(batch, batch_id, answers, "request_id")
+        out = policy.epsilon_greedy(once, fixed_model, seed, epsilon, attempts, pool=pool)
         out.write.mode("overwrite").parquet(f"{answers}/batch_id={batch_id}")
 
-    writer = once.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
