@@ -30,15 +30,18 @@ def dense_index(keys: DataFrame, key: str) -> DataFrame:
     )
 
 
-# Largest lookup table (rows) that joins send whole to every task.
+# Largest lookup table that joins send whole to every task.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 200 << 20
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``table`` marked for broadcast when it has at most ``max_rows`` rows (one count).
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """``table`` marked for broadcast when one aggregate shows that it is small in rows and bytes.
 
-    Beyond the bound the join shuffles both sides, and adaptive execution
+    Beyond the bounds the join shuffles both sides, and adaptive execution
     splits a hot key on the large side into several tasks.
     """
-    rows = table.select(F.count(F.lit(1))).first()[0]
-    return F.broadcast(table) if rows <= max_rows else table
+    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8) for name, kind in table.dtypes), F.lit(0))
+    rows, size = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    small = rows <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows) and size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+    return F.broadcast(table) if small else table

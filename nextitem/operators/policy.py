@@ -82,14 +82,18 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def greedy_slots(requests: DataFrame, model: DataFrame) -> DataFrame:
     """``(request_id, slot, item)`` for slots 1..min(amount, actions) of every served request.
 
-    Requests grow with traffic and one state can be asked for far more than
-    others; the ranked model does not grow with traffic, so it is broadcast
-    when a count shows it is small, and the requests are never shuffled by state.
+    Each request first learns how many actions its state has and becomes one row
+    per slot that it will get; each slot then looks up its one action.  The work
+    follows the answers, also for a state with thousands of actions, and a state
+    that is asked for very often is spread over its slots.
     """
     asked = distinct_requests(requests).where(F.col("state").isNotNull() & (F.col("amount") > 0))
-    ranked = broadcast_if_small(rank_actions(model))
-    joined = asked.join(ranked, (asked["state"] == ranked["premise"]) & (ranked["rank"] <= asked["amount"]))
-    return joined.select("request_id", F.col("rank").alias("slot"), F.col("conclusion").alias("item"))
+    ranked = materialize(rank_actions(model).select("premise", "rank", "conclusion"), "ranked-actions")
+    actions = broadcast_if_small(ranked.groupBy("premise").agg(F.max("rank").alias("_actions")))
+    served = asked.join(actions, asked["state"] == actions["premise"])
+    slots = served.select("request_id", "state", F.explode(F.sequence(F.lit(1), F.least("amount", "_actions"))).alias("slot"))
+    found = slots.join(broadcast_if_small(ranked), (F.col("state") == F.col("premise")) & (F.col("slot") == F.col("rank")))
+    return found.select("request_id", "slot", F.col("conclusion").alias("item"))
 
 
 def explore_flags(slots: DataFrame, seed: int = DEFAULT_SEED, epsilon: float = DEFAULT_EPSILON) -> DataFrame:

@@ -4,16 +4,15 @@ A *state* is an item and an *action* is the item that follows it.  Every
 operator here is a DataFrame -> DataFrame function over built-in expressions:
 
 * ``filter_log`` keeps sale lines of real items (see ``nextitem.functions.log_rules``);
-* ``adjacent_pairs`` pairs each kept line with the next one of its transaction,
-  using ``lead`` over a window partitioned by transaction and ordered by the
-  arrival order column(s);
+* ``adjacent_pairs`` pairs each kept line with the next one of its transaction
+  in the order of the arrival column(s);
 * ``transition_counts`` drops pairs of an item with itself and counts directed
   pairs (partial aggregation happens before the shuffle, so a hub item costs
   nothing extra);
 * ``transition_probabilities`` divides by the antecedent's total.
 
-Pairing collapses copies of a line before its shuffle and windows over blocks
-of the arrival order, so neither a line delivered very many times nor a very
+Pairing collapses copies of a line before its shuffle and works on blocks of
+the arrival order, so neither a line delivered very many times nor a very
 long transaction lands in one task; counting combines a hub item map-side.
 """
 
@@ -60,7 +59,7 @@ def _order_columns(order: str | Sequence[str]) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
 
-# Arrival-order values per block when pairing lines: a window never holds more
+# Arrival-order values per block when pairing lines: an array never holds more
 # than one block of one transaction, however long the transaction.
 SEQ_BLOCK = 1 << 16
 
@@ -84,46 +83,52 @@ def adjacent_pairs(
     Pairs of equal items are kept here; a line delivered twice pairs with its
     copy.  With ``distinct_lines`` copies of a line count once.
 
-    With one numeric order column, copies of a line are first collapsed into
-    one row with a copy count (partially aggregated before the shuffle, so a
-    line repeated very often is combined map-side).  The window then runs per
-    transaction and block of ``block`` order values, so even a very long
-    transaction is spread over many tasks.  The last line of a block takes
-    the first line of the transaction's next block from a small per-block
-    table; the join needs no shuffle of the lines, which the window has
-    already partitioned by transaction and block.
+    With one whole-number order column, no task holds more than ``block`` order
+    values of one transaction, and copies of a line are combined before the
+    shuffle.  Other orders (timestamps, several columns) are paired by one
+    window per transaction.
     """
     cols = _order_columns(order)
-    if len(cols) != 1:
+    if len(cols) != 1 or dict(kept.dtypes)[cols[0]] not in ("tinyint", "smallint", "int", "bigint"):
         return _adjacent_pairs_by_window(kept, transaction, item, cols, end_state, distinct_lines, extra)
     seq = cols[0]
     fields = [item, *[c for c in extra if c != item]]
-    lines = (
-        kept.groupBy(transaction, seq, *fields)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
-    )
-    payload = F.struct(*[F.col(c) for c in fields])
-    within = Window.partitionBy(transaction, "_block").orderBy(seq)
-    windowed = lines.select(
-        "*", F.lead(payload).over(within).alias("_next"), (F.row_number().over(within) == 1).alias("_first")
-    )
-    heads = windowed.where(F.col("_first")).select(transaction, "_block", payload.alias("_head"))
-    following = heads.select(
-        transaction, "_block", F.lead("_head").over(Window.partitionBy(transaction).orderBy("_block")).alias("_after")
-    )
-    linked = windowed.join(following, [transaction, "_block"], "left")
-    copies = F.lit(1) if distinct_lines else F.col("_copies")
-    rows = linked.select("*", F.coalesce("_next", "_after").alias("_to"), F.explode(F.sequence(F.lit(1), copies)).alias("_k"))
-    last = F.col("_k") == copies
-    consequent = F.when(~last, F.col(item)).otherwise(F.col(f"_to.{item}"))
+    links = _linked_lines(kept, transaction, seq, fields, block, distinct_lines)
+    consequent = F.col(f"_to.{item}")
     if end_state is not None:
-        consequent = F.when(last & F.col("_to").isNull(), F.lit(end_state)).otherwise(consequent)
-    selected = [F.col(transaction), F.col(seq), F.col(item).alias("antecedent"), consequent.alias("consequent")]
+        consequent = F.when(F.col("_to").isNull(), F.lit(end_state)).otherwise(consequent)
+    selected = [F.col(transaction), F.col(f"_from.{seq}").alias(seq), F.col(f"_from.{item}").alias("antecedent"), consequent.alias("consequent")]
     for name in extra:
-        selected.append(F.col(name))
-        selected.append(F.when(~last, F.col(name)).otherwise(F.col(f"_to.{name}")).alias(f"next_{name}"))
-    return rows.select(*selected).where(F.col("consequent").isNotNull())
+        selected.append(F.col(f"_from.{name}").alias(name))
+        selected.append(F.col(f"_to.{name}").alias(f"next_{name}"))
+    return links.select(*selected).where(F.col("consequent").isNotNull())
+
+
+def _linked_lines(
+    kept: DataFrame, transaction: str, seq: str, fields: list[str], block: int, distinct_lines: bool
+) -> DataFrame:
+    """``(transaction, _from, _to)``: every line and the next one (null after the last).
+
+    One shuffle gathers each transaction's lines per block of order values, as a
+    sorted array without copies.  Lines are linked inside the arrays; only the two
+    ends of each block are shuffled again, to link a transaction's blocks.  Copies
+    of a line are linked to each other from their counts.
+    """
+    line = F.struct(seq, *fields)
+    blocks = kept.groupBy(transaction, F.floor(F.col(seq) / F.lit(block)).alias("_block")).agg(
+        F.array_sort(F.collect_set(line)).alias("_lines")
+    )
+    following = F.slice("_lines", F.lit(2), F.size("_lines"))
+    link = F.explode(F.zip_with("_lines", following, lambda a, b: F.struct(a.alias("_from"), b.alias("_to"))))
+    within = blocks.select(transaction, link.alias("_link")).select(transaction, "_link.*").where(F.col("_to").isNotNull())
+    ends = blocks.select(transaction, "_block", F.element_at("_lines", 1).alias("_head"), F.element_at("_lines", -1).alias("_from"))
+    next_block = F.lead("_head").over(Window.partitionBy(transaction).orderBy("_block"))
+    links = within.union(ends.select(transaction, "_from", next_block.alias("_to")))
+    if distinct_lines:
+        return links
+    copies = kept.groupBy(transaction, seq, *fields).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    repeats = copies.select(transaction, line.alias("_from"), F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_k"))
+    return links.union(repeats.select(transaction, "_from", F.col("_from").alias("_to")))
 
 
 def _adjacent_pairs_by_window(
@@ -135,7 +140,7 @@ def _adjacent_pairs_by_window(
     distinct_lines: bool,
     extra: Sequence[str],
 ) -> DataFrame:
-    """Pairs by one window per transaction, for orders of several columns."""
+    """Pairs by one window per transaction, for orders that can't be cut into blocks."""
     window = Window.partitionBy(transaction).orderBy(*[F.col(c) for c in cols])
     lines = kept
     if distinct_lines:
@@ -169,7 +174,8 @@ def transition_counts(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def counts_from_log(log: DataFrame, end_state: str | None = None) -> DataFrame:
     """Transition counts straight from a raw log (filter, pair, count)."""
-    return transition_counts(adjacent_pairs(filter_log(log), end_state=end_state))
+    # Copies of a line only pair with themselves, and such pairs are not counted.
+    return transition_counts(adjacent_pairs(filter_log(log), end_state=end_state, distinct_lines=True))
 
 
 def antecedent_totals(counts: DataFrame) -> DataFrame:

@@ -26,19 +26,21 @@ written once as a table bucketed by antecedent; when the number of states
 is below ``MAX_BROADCAST_STATES`` each level is broadcast to them, so a level
 is one stage without a shuffle (beyond that bound, levels are joined with a
 shuffle).  With a ``store`` folder finished levels are written as parquet
-tables, which cuts the lineage and lets a stopped fit resume from its last
-finished level.
+tables, which cuts the lineage.  Every fit has a folder of its own in there.
+A fit that is given a name (``run``) finds the edges and levels that an earlier
+run of that name and the same settings finished, and goes on from them.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextitem.workspace import is_complete, new_run_dir, write_table
+from nextitem.workspace import is_complete, list_folders, new_run_dir, write_table
 
 DEFAULT_GAMMA = 0.5
 DEFAULT_DEPTH = 10
@@ -184,6 +186,14 @@ def horizon_levels(
     return out
 
 
+def fit_folder(store: str | None, run: str | None = None, settings: tuple = ()) -> str | None:
+    """The folder of one fit below ``store``: a new one, or the one of ``run`` with these settings."""
+    if not store:
+        return None
+    name = uuid.uuid4().hex if run is None else sha256(repr((run, settings)).encode()).hexdigest()
+    return f"{store}/fit-{name[:16]}"
+
+
 def prepare_edges(
     edges: DataFrame,
     rewards: DataFrame | None = None,
@@ -196,22 +206,39 @@ def prepare_edges(
 
     Every level reads them and takes a ``max`` per antecedent; bucketing by
     antecedent lets each level read them already partitioned, so no level
-    shuffles the edges.  The table is written to ``store/edges`` (else to a
-    fresh folder below the checkpoint folder), which also cuts the lineage
-    back to the log.  Its catalog entry is dropped at once; the returned
-    DataFrame keeps the bucketed scan.  ``buckets`` defaults to
-    ``spark.sql.shuffle.partitions``, at most twice the session's default
-    parallelism (every level reads every bucket).
+    shuffles the edges.  The table lies in ``store`` (else in a fresh folder
+    below the checkpoint folder), which also cuts the lineage back to the log;
+    finished edges that are there already are used as they are.  There is one
+    file per bucket.  ``buckets`` defaults to ``spark.sql.shuffle.partitions``,
+    at most twice the session's default parallelism (every level reads every
+    bucket).
     """
     spark = edges.sparkSession
     rewarded = _rewarded(edges, rewards, default_reward, keys)
-    folder = f"{store}/edges" if store else new_run_dir(spark, "edges")
+    root = store or new_run_dir(spark, "edges")
+    done = [name for name in list_folders(spark, root) if name.startswith("edges-") and is_complete(spark, f"{root}/{name}")]
+    if done:
+        return _bucketed_table(rewarded, f"{root}/{done[0]}", int(done[0].split("-")[1]))
     count = buckets or min(
         int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism
     )
+    folder, name = f"{root}/edges-{count}", f"nextitem_edges_{uuid.uuid4().hex}"
+    rewarded.repartition(count, "antecedent").write.mode("overwrite").bucketBy(count, "antecedent").option("path", folder).saveAsTable(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return _bucketed_table(rewarded, folder, count)
+
+
+def _bucketed_table(like: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """The table in ``folder``, bucketed by antecedent, with the columns of ``like``.
+
+    Its catalog entry is dropped at once; the returned DataFrame keeps the bucketed scan.
+    """
+    spark = like.sparkSession
     name = f"nextitem_edges_{uuid.uuid4().hex}"
-    rewarded.write.mode("overwrite").bucketBy(count, "antecedent").option("path", folder).saveAsTable(name)
+    columns = ", ".join(f"`{c}` {kind}" for c, kind in like.dtypes)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (antecedent) INTO {buckets} BUCKETS LOCATION '{folder}'")
     table = spark.table(name)
+    table.schema  # resolves the scan while the catalog entry exists
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return table
 
@@ -244,12 +271,18 @@ def fit_action_values(
     store: str | None = None,
     every: int = 4,
     keys=(),
+    run: str | None = None,
 ) -> DataFrame:
     """``(*keys, premise, conclusion, value)``: one row per edge of ``(*keys, antecedent, consequent, probability)``.
 
     ``keys`` fit several independent graphs at once (for example one per
     model version); levels and values never mix rows of different keys.
+
+    ``run`` names the data that ``edges`` and ``rewards`` come from; a stopped
+    fit that is started again with the same ``store``, ``run`` and settings
+    resumes.  Without it every fit starts anew.
     """
+    store = fit_folder(store, run, (gamma, default_reward, tuple(keys)))
     rewarded = prepare_edges(edges, rewards, default_reward, store, keys=keys)
     small = broadcast_levels(rewarded, keys=keys)
     levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, every, small, keys)
@@ -265,6 +298,7 @@ def depth_sweep(
     store: str | None = None,
 ) -> DataFrame:
     """``(premise, conclusion, depth, value)`` for every depth limit 1..max_depth from one pass of levels."""
+    store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
     levels = horizon_levels(rewarded, gamma, max_depth - 1, store, 1, broadcast_levels(rewarded))
     tagged = [lvl.select("state", "u", F.lit(k + 2).alias("depth")) for k, lvl in enumerate(levels)]
@@ -312,6 +346,7 @@ def converged_action_values(
     The number of levels follows from the largest ``|p R|`` of the graph, one
     scalar aggregate.
     """
+    store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
     max_step = rewarded.agg(F.max(F.abs("pr"))).first()[0] or 0.0
     small = broadcast_levels(rewarded)
@@ -329,11 +364,12 @@ def state_values(
     store: str | None = None,
 ) -> DataFrame:
     """``(state, value)``: ``R(state) + W_1(state)`` for every state of the graph."""
+    store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
     levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, 4, broadcast_levels(rewarded))
     states = (
-        edges.select(F.col("antecedent").alias("state"))
-        .union(edges.select(F.col("consequent").alias("state")))
+        rewarded.select(F.col("antecedent").alias("state"))
+        .union(rewarded.select(F.col("consequent").alias("state")))
         .distinct()
     )
     if rewards is not None:
@@ -364,6 +400,7 @@ def path_values(
     ``value = probability * gamma^depth * R(state) + W_{depth+1}(state)``, and 0 from the
     depth limit on; ``W_{d}`` is ``gamma^d`` times level ``depth_limit - d`` of the horizon table.
     """
+    store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
     small = broadcast_levels(rewarded)
     levels = horizon_levels(rewarded, gamma, max(depth_limit - 1, 0), store, 1, small)

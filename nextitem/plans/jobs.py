@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from nextitem.functions.log_rules import END_STATE, kept_line, register_of
 from nextitem.operators import log_quality, log_stats, policy, transitions, values
 from nextitem.sources import model_csv, tables
-from nextitem.workspace import materialize, new_run_dir, write_table
+from nextitem.workspace import is_complete, materialize, new_run_dir, write_table
 
 PROBABILITY_SCHEMA = StructType(
     [
@@ -344,23 +344,28 @@ def next_item_hit_rate(spark: SparkSession, tables_dir: str, train_until: str =
     top = policy.rank_actions(model, TOP_K)
     premises = top.select(F.col("premise").alias("antecedent")).distinct().withColumn("_covered", F.lit(True))
     offered = top.select(F.col("premise").alias("antecedent"), F.col("conclusion").alias("consequent"), F.lit(True).alias("_hit"))
-    test_pairs = transitions.adjacent_pairs(test).where(F.col("antecedent") != F.col("consequent"))
+    test_pairs = transitions.transition_counts(transitions.adjacent_pairs(test, distinct_lines=True))
     checked = test_pairs.join(premises, "antecedent", "left").join(offered, ["antecedent", "consequent"], "left")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
     return checked.agg(
-        F.count(F.lit(1)).alias("test_pairs"),
-        F.count(F.when(F.col("_covered"), 1)).alias("covered"),
-        F.count(F.when(F.col("_hit"), 1)).alias("hits"),
+        total(F.col("frequency")).alias("test_pairs"),
+        total(F.when(F.col("_covered"), F.col("frequency"))).alias("covered"),
+        total(F.when(F.col("_hit"), F.col("frequency"))).alias("hits"),
     )
 
 
 def resume_action_value_fit(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The rewarded depth-10 fit with every level persisted under ``store``; run again with
-    the same ``store`` after a stop, it resumes from the last finished level."""
+    the same ``store`` and tables after a stop, it resumes from the last finished level."""
     store = store or new_run_dir(spark, "resumable-fit")
+    run = tables.content_name(_log(spark, tables_dir), _rewards(spark, tables_dir))
+    folder = f"{store}/model-{run}"
+    if is_complete(spark, folder):
+        return spark.read.parquet(folder)
     model = values.fit_action_values(
-        _edges(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH, store=store, every=1
+        _edges(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH, store=store, every=1, run=run
     )
-    return write_table(model, f"{store}/model")
+    return write_table(model, folder)
 
 
 # ---------------------------------------------------------------- stored model and serving

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("translog", "rewards", "model_import", "requests")
 
@@ -30,3 +31,15 @@ def model_import(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving requests ``(request_id, state, amount, requested_at)``."""
     return read_table(spark, tables_dir, "requests")
+
+
+def content_name(*tables: DataFrame) -> str:
+    """A short name for the rows of ``tables``: the same for the same rows in any order.
+
+    Takes one pass over each table without a shuffle of its rows.
+    """
+    parts = []
+    for table in tables:
+        row = F.xxhash64(*table.columns, *[F.col(c).isNull() for c in table.columns]).cast("decimal(38,0)")
+        parts.append("-".join(str(v) for v in table.agg(F.count(F.lit(1)), F.sum(row)).first()))
+    return "_".join(parts)
