@@ -96,6 +96,27 @@ def greedy_slots(requests: DataFrame, model: DataFrame) -> DataFrame:
     return found.select("request_id", "slot", F.col("conclusion").alias("item"))
 
 
+def basket_next_items(kept: DataFrame, model: DataFrame, k: int = 3) -> DataFrame:
+    """``(transactID, rank, item, value)``: the ``k`` best actions after each transaction's last item
+    that are not among its items yet.
+
+    A transaction of n different items needs to look at the first n + k actions
+    of its state at most, and each is looked up on its own.  A conclusion with
+    several values takes the highest.
+    """
+    baskets = kept.groupBy("transactID").agg(F.max_by("itemID", "seq").alias("state"), F.collect_set("itemID").alias("_items"))
+    best = model.groupBy("premise", "conclusion").agg(F.max("value").alias("value"))
+    ranked = materialize(rank_actions(best), "ranked-actions")
+    actions = broadcast_if_small(ranked.groupBy("premise").agg(F.max("rank").alias("_actions")))
+    served = baskets.join(actions, baskets["state"] == actions["premise"]).drop("premise")
+    looked_at = F.sequence(F.lit(1), F.least(F.size("_items") + F.lit(k), F.col("_actions")))
+    slots = served.select("transactID", "state", "_items", F.explode(looked_at).alias("_slot"))
+    found = slots.join(broadcast_if_small(ranked), (F.col("state") == F.col("premise")) & (F.col("_slot") == F.col("rank")))
+    new = found.where(~F.array_contains("_items", F.col("conclusion"))).select("transactID", "_slot", F.col("conclusion").alias("item"), "value")
+    place = F.row_number().over(Window.partitionBy("transactID").orderBy("_slot"))
+    return new.withColumn("rank", place).where(F.col("rank") <= k).select("transactID", "rank", "item", "value")
+
+
 def explore_flags(slots: DataFrame, seed: int = DEFAULT_SEED, epsilon: float = DEFAULT_EPSILON) -> DataFrame:
     """``(request_id, slot, explore)`` for every slot."""
     return slots.select("request_id", "slot", explores(seed, epsilon, F.col("request_id"), F.col("slot")).alias("explore"))

@@ -37,7 +37,7 @@ import math
 import uuid
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextitem.workspace import is_complete, list_folders, new_run_dir, write_table
@@ -423,6 +423,27 @@ def path_values(
     return joined.withColumn("value", value).drop("_reward", "_level", "u")
 
 
+def observed_action_values(
+    kept: DataFrame, rewards: DataFrame, gamma: float = DEFAULT_GAMMA, steps: int = DEFAULT_DEPTH, default_reward: float = DEFAULT_REWARD
+) -> DataFrame:
+    """``(premise, conclusion, occurrences, value)``: what transactions went on to earn after each step.
+
+    A step's return is the discounted sum of the rewards of the next ``steps``
+    items, the first undiscounted; ``value`` is its mean.  Copies of a line and
+    equal items directly after each other count once.
+    """
+    by_item = rewards.select(F.col("state").alias("itemID"), F.col("reward").cast("double").alias("_reward"))
+    in_order = Window.partitionBy("transactID").orderBy("seq")
+    lines = kept.select("seq", "transactID", "itemID").distinct().withColumn("_before", F.lag("itemID").over(in_order))
+    changes = lines.where(F.col("_before").isNull() | (F.col("_before") != F.col("itemID"))).join(by_item, "itemID", "left")
+    reward = F.coalesce(F.col("_reward"), F.lit(float(default_reward)))
+    earned = sum((F.coalesce(F.lead(reward, j).over(in_order), F.lit(0.0)) * F.lit(float(gamma) ** (j - 1)) for j in range(1, steps + 1)), F.lit(0.0))
+    walks = changes.select(F.col("itemID").alias("premise"), F.lead("itemID").over(in_order).alias("conclusion"), earned.alias("_earned"))
+    return walks.where(F.col("conclusion").isNotNull()).groupBy("premise", "conclusion").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.avg("_earned").alias("value")
+    )
+
+
 def select_action(values: DataFrame, order: Column) -> DataFrame:
     """``(premise, conclusion, value)``: per premise, the action that comes first in ``order``.
 

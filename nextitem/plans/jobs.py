@@ -332,19 +332,29 @@ def next_best_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.rank_actions(runner_model(spark, tables_dir), TOP_K)
 
 
+def _trained_and_tested(
+    spark: SparkSession, tables_dir: str, train_until: str, rewards: DataFrame | None, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The top three items per premise of a model of the lines before ``train_until``, and the
+    transition counts of the lines after it."""
+    kept = _log(spark, tables_dir).where(kept_line() & F.col("ts").isNotNull())
+    cut = F.lit(train_until).cast("timestamp_ntz")
+    before, after = (
+        transitions.transition_counts(transitions.adjacent_pairs(kept.where(part).select("seq", "transactID", "itemID"), distinct_lines=True))
+        for part in (F.col("ts") < cut, F.col("ts") >= cut)
+    )
+    model = values.fit_action_values(
+        transitions.transition_probabilities(before), rewards, GAMMA, depth, store=new_run_dir(spark, "hit-rate")
+    )
+    return policy.rank_actions(model, TOP_K), after
+
+
 def next_item_hit_rate(spark: SparkSession, tables_dir: str, train_until: str = HIT_RATE_TRAIN_UNTIL) -> DataFrame:
     """Train the runner's model on lines before ``train_until``; count later pairs whose
     next item is among the top three offered."""
-    kept = _log(spark, tables_dir).where(kept_line() & F.col("ts").isNotNull())
-    cut = F.lit(train_until).cast("timestamp_ntz")
-    train = kept.where(F.col("ts") < cut).select("seq", "transactID", "itemID")
-    test = kept.where(F.col("ts") >= cut).select("seq", "transactID", "itemID")
-    train_edges = transitions.transition_probabilities(transitions.transition_counts(transitions.adjacent_pairs(train)))
-    model = values.fit_action_values(train_edges, None, GAMMA, RUNNER_DEPTH, store=new_run_dir(spark, "hit-rate"))
-    top = policy.rank_actions(model, TOP_K)
+    top, test_pairs = _trained_and_tested(spark, tables_dir, train_until, None, RUNNER_DEPTH)
     premises = top.select(F.col("premise").alias("antecedent")).distinct().withColumn("_covered", F.lit(True))
     offered = top.select(F.col("premise").alias("antecedent"), F.col("conclusion").alias("consequent"), F.lit(True).alias("_hit"))
-    test_pairs = transitions.transition_counts(transitions.adjacent_pairs(test, distinct_lines=True))
     checked = test_pairs.join(premises, "antecedent", "left").join(offered, ["antecedent", "consequent"], "left")
     total = lambda n: F.coalesce(F.sum(n), F.lit(0))
     return checked.agg(
@@ -354,6 +364,28 @@ def next_item_hit_rate(spark: SparkSession, tables_dir: str, train_until: str =
     )
 
 
+def reward_weighted_hit_rate(spark: SparkSession, tables_dir: str, train_until: str = HIT_RATE_TRAIN_UNTIL) -> DataFrame:
+    """The share of later purchases' rewards that the top three of the rewarded depth-10 model,
+    trained on lines before ``train_until``, would have offered."""
+    rewards = _rewards(spark, tables_dir)
+    top, test_pairs = _trained_and_tested(spark, tables_dir, train_until, rewards, DEPTH)
+    offered = top.select(F.col("premise").alias("antecedent"), F.col("conclusion").alias("consequent"), F.lit(True).alias("_hit"))
+    by_item = rewards.select(F.col("state").alias("consequent"), F.col("reward").cast("double").alias("_reward"))
+    earned = F.col("frequency") * F.coalesce("_reward", F.lit(values.DEFAULT_REWARD))
+    checked = test_pairs.join(by_item, "consequent", "left").join(offered, ["antecedent", "consequent"], "left")
+    totals = checked.agg(
+        F.coalesce(F.sum(earned), F.lit(0.0)).alias("total_reward"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), earned)), F.lit(0.0)).alias("hit_reward"),
+    )
+    rate = F.when(F.col("total_reward") != 0, F.col("hit_reward") / F.col("total_reward"))
+    return totals.withColumn("hit_rate", rate)
+
+
+def observed_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean discounted reward that transactions really earned after each step."""
+    return values.observed_action_values(_kept(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH)
+
+
 def resume_action_value_fit(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The rewarded depth-10 fit with every level persisted under ``store``; run again with
     the same ``store`` and tables after a stop, it resumes from the last finished level."""
@@ -382,6 +414,11 @@ def top_k_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.rank_actions(_model(spark, tables_dir), TOP_K)
 
 
+def basket_next_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every transaction, the three best next items of the stored model that are not on it yet."""
+    return policy.basket_next_items(_kept(spark, tables_dir), _model(spark, tables_dir), TOP_K)
+
+
 def validate_model_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.validate_model(tables.model_import(spark, tables_dir))
 
