@@ -47,15 +47,18 @@ def own_text(passages: Column) -> Column:
 
 
 def _depths(parents: DataFrame) -> DataFrame:
-    """(conv, turn, root, depth) from (conv, turn, parent): each round doubles the distance looked up."""
-    state = stored(parents.select("conv", "turn", F.coalesce("parent", "turn").alias("root"), F.col("parent").isNotNull().cast("bigint").alias("depth")), "thread-depths")
-    while True:
+    """(conv, turn, root, depth) from (conv, turn, parent): each round doubles the distance looked up.
+
+    Only messages that have not reached the start of their thread take part in a round.
+    """
+    answers = F.col("parent").isNotNull()
+    state = stored(parents.select("conv", "turn", F.coalesce("parent", "turn").alias("root"), answers.cast("bigint").alias("depth"), answers.alias("open")), "thread-depths")
+    while not state.where("open").isEmpty():
         above = state.where("depth > 0").select(F.col("conv").alias("_conv"), F.col("turn").alias("_turn"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
-        further = state.join(above, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("root") == F.col("_turn")), "left")
-        moved = stored(further.select("conv", "turn", F.coalesce("_root", "root").alias("root"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_root").isNotNull().alias("moved")), "thread-depths")
-        if moved.where("moved").isEmpty():
-            return moved.drop("moved")
-        state = moved.drop("moved")
+        further = state.where("open").join(above, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("root") == F.col("_turn")), "left")
+        moved = further.select("conv", "turn", F.coalesce("_root", "root").alias("root"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_root").isNotNull().alias("open"))
+        state = stored(state.where("not open").union(moved), "thread-depths")
+    return state.drop("open")
 
 
 def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
