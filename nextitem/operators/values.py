@@ -40,7 +40,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextitem.workspace import is_complete, list_folders, new_run_dir, write_table
+from nextitem.workspace import is_complete, list_folders, materialize, new_run_dir, write_table
 
 DEFAULT_GAMMA = 0.5
 DEFAULT_DEPTH = 10
@@ -262,6 +262,38 @@ def _values_from_level(
     )
 
 
+def values_at_depth(rewarded: DataFrame, levels: list[DataFrame], gamma: float, depth: int, broadcast: bool = False) -> DataFrame:
+    """``(premise, conclusion, value)`` at one depth limit, from levels that reach at least as deep."""
+    return _values_from_level(rewarded, levels[depth - 2] if depth > 1 else None, gamma, depth, broadcast)
+
+
+def best_chains(
+    edges: DataFrame, rewards: DataFrame | None = None, gamma: float = DEFAULT_GAMMA, depth: int = DEFAULT_DEPTH, store: str | None = None
+) -> DataFrame:
+    """``(premise, step, item, gain)``: the walk behind each premise's highest action value.
+
+    The gains of a premise add up to that value.  Ties take the lowest item.  Each step joins one
+    row per premise with one row per state.
+    """
+    store = fit_folder(store)
+    rewarded = prepare_edges(edges, rewards, store=store)
+    small = broadcast_levels(rewarded)
+    levels = horizon_levels(rewarded, gamma, depth - 1, store, 1, small)
+    chain = walk = None
+    for step in range(1, depth + 1):
+        left = depth - step
+        steps = rewarded.join(_below(levels[left - 1], small), "consequent", "left") if left else rewarded.withColumn("u", F.lit(0.0))
+        value = F.col("pr") + F.lit(float(gamma)) * F.coalesce("u", F.lit(0.0))
+        best = steps.groupBy(F.col("antecedent").alias("state")).agg(F.min(F.struct((-value).alias("loss"), "consequent", "pr")).alias("best"))
+        at = best.withColumn("premise", F.col("state")) if walk is None else walk.select("premise", F.col("item").alias("state")).join(best, "state")
+        walk = materialize(
+            at.select("premise", F.lit(step).alias("step"), F.col("best.consequent").alias("item"), (F.col("best.pr") * F.lit(float(gamma) ** (step - 1))).alias("gain")),
+            "chain-step",
+        )
+        chain = walk if chain is None else chain.union(walk)
+    return chain
+
+
 def fit_action_values(
     edges: DataFrame,
     rewards: DataFrame | None = None,

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from nextitem.functions.log_rules import END_STATE, kept_line, register_of
-from nextitem.operators import log_quality, log_stats, policy, transitions, values
+from nextitem.operators import baskets, log_quality, log_stats, policy, transitions, values
+from nextitem.plans import tuning
 from nextitem.sources import model_csv, tables
 from nextitem.workspace import is_complete, materialize, new_run_dir, write_table
 
@@ -35,6 +36,8 @@ EPSILON = 0.1
 ATTEMPTS = 10
 # End of the training period of the offline hit-rate check: the log's first three weeks.
 HIT_RATE_TRAIN_UNTIL = "2026-02-23 00:00:00"
+TUNED_GAMMAS = (0.25, 0.5, 1.0)
+TUNED_DEPTHS = (1, 4, 10)
 
 
 # ---------------------------------------------------------------- inputs
@@ -332,17 +335,23 @@ def next_best_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.rank_actions(runner_model(spark, tables_dir), TOP_K)
 
 
-def _trained_and_tested(
-    spark: SparkSession, tables_dir: str, train_until: str, rewards: DataFrame | None, depth: int
-) -> tuple[DataFrame, DataFrame]:
-    """The top three items per premise of a model of the lines before ``train_until``, and the
-    transition counts of the lines after it."""
+def _counts_before_and_after(spark: SparkSession, tables_dir: str, train_until: str) -> tuple[DataFrame, DataFrame]:
+    """Transition counts of the lines before ``train_until`` and of the lines from then on."""
     kept = _log(spark, tables_dir).where(kept_line() & F.col("ts").isNotNull())
     cut = F.lit(train_until).cast("timestamp_ntz")
     before, after = (
         transitions.transition_counts(transitions.adjacent_pairs(kept.where(part).select("seq", "transactID", "itemID"), distinct_lines=True))
         for part in (F.col("ts") < cut, F.col("ts") >= cut)
     )
+    return before, after
+
+
+def _trained_and_tested(
+    spark: SparkSession, tables_dir: str, train_until: str, rewards: DataFrame | None, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The top three items per premise of a model of the lines before ``train_until``, and the
+    transition counts of the lines after it."""
+    before, after = _counts_before_and_after(spark, tables_dir, train_until)
     model = values.fit_action_values(
         transitions.transition_probabilities(before), rewards, GAMMA, depth, store=new_run_dir(spark, "hit-rate")
     )
@@ -381,6 +390,36 @@ def reward_weighted_hit_rate(spark: SparkSession, tables_dir: str, train_until:
     return totals.withColumn("hit_rate", rate)
 
 
+def tune_gamma_and_depth(
+    spark: SparkSession, tables_dir: str, train_until: str = HIT_RATE_TRAIN_UNTIL, model_path: str | None = None
+) -> DataFrame:
+    """Scores each discount and depth on the lines from ``train_until`` on, then refits the best
+    setting on the whole log and writes that model to ``model_path``."""
+    before, after = _counts_before_and_after(spark, tables_dir, train_until)
+    rewards = _rewards(spark, tables_dir)
+    store = new_run_dir(spark, "tuning")
+    scores = tuning.score_settings(transitions.transition_probabilities(before), after, rewards, TUNED_GAMMAS, TUNED_DEPTHS, TOP_K, store)
+    best = scores.where("best").first()
+    model = values.fit_action_values(_edges(spark, tables_dir), rewards, best["gamma"], best["depth"], store=store)
+    write_table(model, model_path or f"{store}/model")
+    return scores
+
+
+def explain_greedy_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chain of items whose rewards add up to the value of each item's best next item."""
+    return values.best_chains(_edges(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH, store=new_run_dir(spark, "chains"))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item pairs on at least 0.1% of receipts, and how much more often than by chance."""
+    return baskets.bought_together(_kept(spark, tables_dir))
+
+
+def session_gap_next_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-item pairs within receipts and across breaks of up to a minute at one register."""
+    return baskets.session_gap_pairs(_log(spark, tables_dir).where(kept_line()))
+
+
 def observed_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean discounted reward that transactions really earned after each step."""
     return values.observed_action_values(_kept(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH)

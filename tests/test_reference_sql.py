@@ -16,7 +16,8 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(jobs, p.stem))
 SLOW = {"daily_model_refresh", "incremental_transition_counts_merge", "converged_action_values", "action_values_depth_sweep"}
 ODD = ["transition_counts", "fit_action_values", "serve_recommendations", "quarantine_bad_log_rows",
        "log_quality_report", "validate_model_import", "late_rows", "transaction_stats", "daily_log_summary",
-       "item_text_variants", "recommendation_outcomes", "self_transition_counts", "reachable_states"]
+       "item_text_variants", "recommendation_outcomes", "self_transition_counts", "reachable_states",
+       "bought_together", "session_gap_next_items"]
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in SLOW])
