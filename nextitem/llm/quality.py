@@ -4,7 +4,8 @@ A text that resembles the language a vocabulary was made for needs few tokens fo
 rarely falls back to single bytes and uses its tokens evenly. Each of these three measures is held
 against a band of its own language (or script): the middle half of all texts of that language,
 widened on both sides. Averages over few words scatter more, so a short text may stray further from
-its language's median than a long one. The bands come from all texts, so they follow the corpus.
+its language's median than a long one. The bands come from all texts, so they follow the corpus, and each
+distinct text counts once, so that a text with very many copies does not draw a band around itself.
 """
 
 from __future__ import annotations
@@ -91,10 +92,12 @@ def distance(measure: str) -> Column:
 
 
 def bands(measured: DataFrame) -> DataFrame:
-    """Per ``band_key``, from all its texts: each measure's median and the accepted distances from it."""
-    middle = measured.groupBy(F.col("band_key").alias("_band")).agg(*[F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in LEAST])
+    """Per ``band_key``, from all its distinct texts: each measure's median and the accepted distances from it."""
+    texts = measured.groupBy("band_key", "text_key").agg(*[F.first(m).alias(m) for m in ("n_words", *LEAST)])
+    texts = stored(texts, "quality-texts")
+    middle = texts.groupBy(F.col("band_key").alias("_band")).agg(*[F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in LEAST])
     middle = stored(middle, "quality-medians")
-    near = measured.join(middle, F.col("band_key").eqNullSafe(F.col("_band")))
+    near = texts.join(middle, F.col("band_key").eqNullSafe(F.col("_band")))
     quarters = near.groupBy("_band").agg(
         *[F.first(f"{m}_mid").alias(f"{m}_mid") for m in LEAST],
         *[F.percentile_approx(distance(m), [0.25, 0.75], 10_000).alias(m) for m in LEAST],
@@ -117,8 +120,8 @@ def quality_rules(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
         model = f.read()
     measured = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(band_col).cast("string").alias("band_key"),
-        measure_column(F.col(text_col), model).alias("m"),
-    ).select("id", "key", "band_key", "m.*")
+        F.xxhash64(F.col(text_col)).alias("text_key"), measure_column(F.col(text_col), model).alias("m"),
+    ).select("id", "key", "band_key", "text_key", "m.*")
     measured = stored(measured, "quality-measures")
     limits = stored(bands(measured), "quality-bands")
     fits = F.lit(True)

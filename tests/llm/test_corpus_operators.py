@@ -168,6 +168,18 @@ def test_quality_measures_and_verdict(spark):
     assert not got[65].kept
 
 
+def test_copies_of_one_text_leave_the_verdicts_alone(spark):
+    # Texts made up for the test: from plain words to mostly rare ones.
+    draw = random.Random(5)
+    plain = "the of and house river under green light market paper window summer people after little".split()
+    rare = "zyxomma qoph kvass tmesis crwth phlox sphynx gneiss vozhd pschent fjeld mzungu".split()
+    text = lambda share: " ".join(draw.choice(rare if draw.random() < share else plain) for _ in range(150))
+    rows = [(i, text(i % 20 / 20), "de" if i < 40 else "en") for i in range(240)]
+    copies = [(1000 + i, rows[0][1], "de") for i in range(120)]
+    kept = lambda table: {r.id for r in quality.quality_rules(spark.createDataFrame(table, "doc_id bigint, text string, lang string"), jobs.tokenizer_file("piece_bpe_32k.model")).where("kept and id < 1000").collect()}
+    assert kept(rows + copies) == kept(rows) == set(range(240))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
