@@ -154,6 +154,20 @@ def test_license_phrases_and_notices(spark):
     assert got[5].base_labels == "apache-2"
 
 
+def test_licenses_are_told_apart(spark):
+    warranty = licenses.license_text("mit").split("\n\n")[-1]
+    cases = {
+        "Released under the BSD License": "bsd", "Released under the MIT License.": "mit", "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "licensed under the GNU General Public License, version 2": "gpl-2", "licensed under the GNU General Public License, version 3": "gpl-3",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3": "lgpl-3",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc", "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        warranty: "mit", licenses.license_text("bsd").split("\n\n")[-1]: "bsd",
+        **{licenses.license_text(label): label for label in ("mit", "bsd", "cc-by", "mpl-2", "apache-2", "gpl-2", "gpl-3")},
+    }
+    got = {r.doc_id: r.labels for r in licenses.license_scan(made(spark, list(cases))).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_quality_measures_and_verdict(spark):
     draw = random.Random(4)
     words = "the of and house river under green light market paper window summer people after little".split()
