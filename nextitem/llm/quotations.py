@@ -2,9 +2,9 @@
 
 A reply repeats what it answers in lines that start with ``>``, one mark per level. Each run of lines
 of one level is a passage. A message's own text is its lines without a mark. Passages and own texts
-are normalised and hashed, and a passage is joined to the earliest message of the same conversation
-with that own text. The shallowest passage with an earlier original names the message that is
-answered. The depth of each message in its thread follows by pointer doubling, so a thread of a
+are normalised and hashed, whole and by paragraph, so a reply may quote a part only or answer between
+the quoted paragraphs. Each is joined to the earliest message of the same conversation that wrote it.
+The longest one at the shallowest level with an earlier original names the message that is answered. The depth of each message in its thread follows by pointer doubling, so a thread of a
 million replies takes twenty rounds. Everything is DataFrame expressions; no conversation is ever
 gathered in one row or task.
 """
@@ -27,6 +27,13 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
+def named_parts(texts: Column) -> Column:
+    """The distinct texts and their paragraphs as (-length, hash), so that the longest one sorts first."""
+    parts = F.array_distinct(F.flatten(F.transform(texts, lambda t: F.concat(F.array(t), F.split(t, r"\n\s*\n")))))
+    names = F.transform(F.transform(parts, normalised), lambda t: F.struct((-F.length(t)).alias("size"), F.xxhash64(t).alias("name")))
+    return F.array_distinct(F.filter(names, lambda n: n["size"] < 0))
+
+
 def with_passages(messages: DataFrame, text: Column) -> DataFrame:
     """Adds ``_passages``, the text's runs of lines of one quote level as (level, text), in order."""
     lines = messages.withColumn("_lines", F.split(text, "\r?\n")).withColumn("_levels", F.transform("_lines", quote_level))
@@ -68,18 +75,22 @@ def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: st
     started the exchange, ``depth`` the number of replies since. Sorted by conversation, thread,
     depth and turn, every message follows the one that it answers. Only earlier turns can be
     answered. Quotes without an original, and texts that are null or only quote, start threads of
-    their own. Rows that repeat a turn stay rows of their own and are linked as one message, by the
-    smallest quoted turn; a null turn is never linked. Other columns are not read.
+    their own. Rows that repeat a turn stay rows of their own and are linked as one message, by
+    their longest quote; a null turn is never linked. Other columns are not read.
     """
     rows = messages.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     read = with_passages(rows, F.col("_text")).withColumn("own", own_text(F.col("_passages")))
-    read = stored(read.select("conv", "turn", "role", "own", F.filter("_passages", lambda p: p["level"] > 0).alias("quotes")), "messages-read")
-    name = lambda text: F.xxhash64(normalised(text))
-    originals = read.where("own != '' and turn is not null").groupBy("conv", name(F.col("own")).alias("name")).agg(F.min("turn").alias("original"))
-    quoted = read.where("turn is not null").select("conv", "turn", F.explode("quotes").alias("quote")).select("conv", "turn", F.col("quote.level").alias("level"), name(F.col("quote.text")).alias("name"))
+    # What was written between quotes arrives as separate passages when it is quoted in turn.
+    runs = F.transform(F.filter("_passages", lambda p: p["level"] == 0), lambda p: p["text"])
+    quotes = F.transform(F.filter("_passages", lambda p: p["level"] > 0), lambda p: F.struct(p["level"].alias("level"), named_parts(F.array(p["text"])).alias("parts")))
+    read = stored(read.select("conv", "turn", "role", "own", named_parts(F.concat(F.array("own"), runs)).alias("written"), quotes.alias("quotes")), "messages-read")
+    written = read.where("turn is not null").select("conv", "turn", F.explode("written.name").alias("name"))
+    originals = written.groupBy("conv", "name").agg(F.min("turn").alias("original"))
+    quoted = read.where("turn is not null").select("conv", "turn", F.explode("quotes").alias("quote")).select("conv", "turn", F.col("quote.level").alias("level"), F.explode("quote.parts").alias("part"))
+    quoted = quoted.select("conv", "turn", "level", "part.size", "part.name")
     originals = originals.select(F.col("conv").alias("_conv"), F.col("name").alias("_name"), "original")
     found = quoted.join(originals, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("name") == F.col("_name")) & (F.col("original") < F.col("turn")))
-    nearest = found.groupBy("conv", "turn").agg(F.min(F.struct("level", "original"))["original"].alias("parent"))
+    nearest = found.groupBy("conv", "turn").agg(F.min(F.struct("level", "size", "original"))["original"].alias("parent"))
     turns = read.where("turn is not null").select("conv", "turn").distinct()
     nearest = nearest.select(F.col("conv").alias("_conv"), F.col("turn").alias("_turn"), "parent")
     parents = stored(turns.join(nearest, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("turn") == F.col("_turn")), "left").select("conv", "turn", "parent"), "message-parents")

@@ -74,6 +74,20 @@ def test_quotations_are_linked_and_removed(spark):
     assert quotations.link_quotations(messages.limit(0)).count() == 0
 
 
+def test_parts_of_messages_are_linked(spark):
+    # Turns made up for the test: a partial quote, answers between quotes, and quotes of such answers.
+    rows = [
+        (1, 0, "user", "Hello all.\n\nWhere is the key?\n\nWho has the map?"),
+        (1, 1, "user", "Hello all.\n\nI found\na coin."),
+        (1, 2, "user", "> Who has the map?\nI do."),
+        (1, 3, "user", "> Where is the key?\n\nIn the drawer.\n\n> Who has the map?\n\nAsk Kim."),
+        (1, 4, "user", "> > Where is the key?\n> In the drawer.\n> > Who has the map?\n> Ask Kim.\nThanks."),
+        (1, 5, "user", "> Hello all.\n\n> I found a coin.\n\nWhere?"),
+    ]
+    threads = quotations.link_quotations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert {r.turn: r.answers for r in threads.collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 3, 5: 1}
+
+
 def test_long_threads_get_their_depth(spark):
     rows = [(1, i, "user", f"> line {i - 1}\nline {i}" if i else "line 0") for i in range(100)]
     threads = quotations.link_quotations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
