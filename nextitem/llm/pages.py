@@ -36,9 +36,13 @@ BLOCKS = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("article aside body div dl footer form header main nav ol section table td th ul blockquote".split())
 NOT_CONTENT = frozenset("head nav footer aside form button menu dialog".split())
+# Whole names: parts of names also stand in wrappers of the page, such as "has-sidebar" and "no-comments".
 NOT_CONTENT_LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "navigation newsletter notice pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comment-respond comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice "
+    "footer-menu main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-posts search-form "
+    "share-buttons sharing-buttons side-bar site-footer site-navigation social-links social-share top-bar widget-area".split()
 )
 
 
@@ -53,14 +57,14 @@ class Element:
 def _is_content(tag: str, attributes: str) -> bool:
     if tag in NOT_CONTENT:
         return False
-    labels = {word for m in _LABEL.finditer(attributes) for word in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in attributes else ()
+    labels = {name for m in _LABEL.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()} if "=" in attributes else ()
     return tag in ("html", "body", "main", "article") or NOT_CONTENT_LABELS.isdisjoint(labels)
 
 
 def parse(html: str) -> Element:
     """The page as a tree. Missing end tags are implied, stray ones ignored."""
     root = Element("", False, False)
-    path = [root]
+    path, forms = [root], []
 
     def close(depth: int) -> None:
         while len(path) > depth:
@@ -91,12 +95,29 @@ def parse(html: str) -> Element:
             path[-1].parts.append(None if tag == "hr" else " ")
         else:
             path.append(Element(tag, not _is_content(tag, m[4]), tag in ("article", "main")))
+            if tag == "form":
+                forms.append(path[-1])
     if at < len(html):
         path[-1].parts.append(html[at:])
     close(1)
+    # Some sites put the whole page into a form.
+    for form in forms:
+        form.dropped = 2 * _length(form) <= _length(root)
     return root
 
 
+def _length(element: Element, kept_only: bool = False) -> int:
+    """Characters of text in an element; ``kept_only``: outside dropped ones."""
+    total, waiting = 0, [element]
+    while waiting:
+        for part in waiting.pop().parts:
+            if isinstance(part, str):
+                total += len(part.strip())
+            elif part is not None and not (kept_only and part.dropped):
+                waiting.append(part)
+    return total
+
+
 def element_hashes(root: Element) -> dict[int, int]:
     """id(element) -> hash of the element with all that it holds, for every element outside marked articles."""
     found: dict[int, int] = {}
@@ -119,20 +140,43 @@ def _outside(root: Element) -> Iterator[Element]:
 
 
 def _articles(root: Element) -> list[Element]:
-    """The outermost articles, or else main elements, in page order."""
+    """The outermost articles, or else main elements, in page order.
+
+    Without any, those of a dropped element count if one is longer than all text outside dropped
+    elements: then the element wraps the page. Comments and teasers can be marked as articles too.
+    """
+    wrappers: list[Element] = []
     for tag in ("article", "main"):
-        found, waiting = [], [root]
-        while waiting:
-            element = waiting.pop()
-            if element.tag == tag and not element.dropped:
-                found.append(element)
-            elif not element.dropped:
-                waiting += [p for p in reversed(element.parts) if isinstance(p, Element)]
+        found, wrappers = _marked(root, tag)
         if found:
             return found
+    kept = _length(root, kept_only=True) if wrappers else 0
+    while wrappers:
+        inner = []
+        for wrapper in wrappers:
+            for tag in ("article", "main"):
+                found, deeper = _marked(wrapper, tag)
+                if any(_length(element) > kept for element in found):
+                    return found
+            inner += deeper
+        wrappers = inner
     return []
 
 
+def _marked(top: Element, tag: str) -> tuple[list[Element], list[Element]]:
+    """The outermost elements of a tag below ``top``, and the dropped elements that were not searched."""
+    found, dropped, waiting = [], [], [p for p in reversed(top.parts) if isinstance(p, Element)]
+    while waiting:
+        element = waiting.pop()
+        if element.dropped:
+            dropped.append(element)
+        elif element.tag == tag:
+            found.append(element)
+        else:
+            waiting += [p for p in reversed(element.parts) if isinstance(p, Element)]
+    return found, dropped
+
+
 def main_text(html: str, template: set[int]) -> str:
     """The page's article: its blocks in order, one per line. ``template``: hashes of elements to delete."""
     root = parse(html)

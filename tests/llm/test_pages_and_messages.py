@@ -18,6 +18,10 @@ QUESTION = "which river flows through the old town before it reaches the norther
         ("<style>p{}</style><!-- x --><aside>s</aside>", ""),
         ("5 &lt; 6 < 7", "5 < 6 < 7"),
         ("</div><td>stray", "stray"),
+        ('<div class="post has-sidebar"><p>story</p></div><div class="no-comments"><p>more</p></div><div class="elementor-widget">end</div><div class="site-footer">f</div>', "story\nmore\nend"),
+        ("<form><nav>menu</nav><div><p>a long story</p></div></form>", "a long story"),
+        ('<div class="widget"><aside><article><p>a long story</p></article></aside></div><p>short', "a long story"),
+        ('<p>a long story</p><div id="comments"><article>reader</article></div>', "a long story"),
     ],
 )
 def test_main_text(html, text):
