@@ -1,8 +1,8 @@
 """Main text of web pages, with the templates of each site removed.
 
 What a site repeats on many of its pages is its template. Every element outside the marked article is
-hashed with all that it holds, the hashes are counted per host, and elements that recur on many pages
-of a host are deleted. Elements that are not content by their tag, role or class (menus, forms,
+hashed with all that it holds, the hashes are counted per host and per section of a host, and elements
+that recur on many pages of either are deleted. A section's menu is thus found however large the host. Elements that are not content by their tag, role or class (menus, forms,
 adverts, comments and the like) go as well. Marked articles are kept whole otherwise, so a paragraph
 that many articles share is not lost.
 """
@@ -94,7 +94,7 @@ def parse(html: str) -> Element:
         if tag in VOID:
             path[-1].parts.append(None if tag == "hr" else " ")
         else:
-            path.append(Element(tag, not _is_content(tag, m[4]), tag in ("article", "main")))
+            path.append(Element(tag, not _is_content(tag, m[4]), tag == "article"))
             if tag == "form":
                 forms.append(path[-1])
     if at < len(html):
@@ -181,7 +181,9 @@ def main_text(html: str, template: set[int]) -> str:
     """The page's article: its blocks in order, one per line. ``template``: hashes of elements to delete."""
     root = parse(html)
     articles = _articles(root)
-    hashes = element_hashes(root) if template and not articles else {}
+    hashes = element_hashes(root) if template and not (articles and articles[0].tag == "article") else {}
+    # Words of running text, such as links, recur as well: inside a main element only blocks are deleted.
+    deleted = lambda part: hashes.get(id(part)) in template and (not articles or part.tag in BLOCKS)
     blocks: list[list[str]] = [[]]
     waiting: list = list(reversed(articles or [root]))
     while waiting:
@@ -190,7 +192,7 @@ def main_text(html: str, template: set[int]) -> str:
             blocks.append([])
         elif isinstance(part, str):
             blocks[-1].append(part)
-        elif not part.dropped and hashes.get(id(part)) not in template:
+        elif not part.dropped and not deleted(part):
             edge = [None] if part.tag in BLOCKS else []
             waiting += edge + part.parts[::-1] + edge
     lines = (" ".join(unescape("".join(block)).split()) for block in blocks)
@@ -202,39 +204,54 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def section_of(url: Column) -> Column:
+    """The host with the first folder of the path; null for pages that are in no folder."""
+    folder = F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]+/([^/?#]+)/", 1)
+    return F.when(folder != "", F.concat(host_of(url), F.lit("/"), folder))
+
+
 def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
-    """(host, template): hashes of elements on at least ``min_pages`` pages and ``min_share`` of all pages of a host.
+    """(site, template): hashes of elements on at least ``min_pages`` pages and ``min_share`` of all pages of a site.
 
-    ``pages`` has host and html. A host's list is at most 1 / ``min_share`` times as long as an
-    average page has elements, however many pages it has.
+    ``pages`` has host, section and html; both hosts and sections are sites. Equal pages count once,
+    so that a page with many addresses is no template. A site's list is at most 1 / ``min_share``
+    times as long as an average page has elements, however many pages it has.
     """
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [list(set(element_hashes(parse(html)).values())) for html in batch["html"]]
-            yield pd.DataFrame({"host": batch["host"], "hashes": found})
+            yield pd.DataFrame({"host": batch["host"], "section": batch["section"], "page": batch["page"], "hashes": found})
 
-    # The root's own hash stands for the page: a null hash counts pages.
-    elements = pages.mapInPandas(hashes, "host string, hashes array<bigint>").select("host", F.explode(F.concat("hashes", F.array(F.lit(None).cast("bigint")))).alias("hash"))
-    counts = stored(elements.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("hash").isNull() | (F.col("n") >= min_pages)), "site-elements")
-    totals = counts.where("hash is null").select("host", F.col("n").alias("pages"))
-    many = counts.where("hash is not null").join(totals, "host").where(F.col("n") >= min_share * F.col("pages"))
-    return stored(many.groupBy("host").agg(F.collect_list("hash").alias("template")), "site-templates")
+    read = pages.select("host", "section", F.xxhash64("html").alias("page"), "html").mapInPandas(hashes, "host string, section string, page bigint, hashes array<bigint>")
+    read = read.select(F.explode(F.array_compact(F.array("host", "section"))).alias("site"), "page", "hashes")
+    distinct = read.groupBy("site", "page").agg(F.first("hashes").alias("hashes"))
+    # A null hash counts pages.
+    elements = distinct.select("site", F.explode(F.concat("hashes", F.array(F.lit(None).cast("bigint")))).alias("hash"))
+    counts = stored(elements.groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("hash").isNull() | (F.col("n") >= min_pages)), "site-elements")
+    totals = counts.where("hash is null").select("site", F.col("n").alias("pages"))
+    many = counts.where("hash is not null").join(totals, "site").where(F.col("n") >= min_share * F.col("pages"))
+    return stored(many.groupBy("site").agg(F.collect_list("hash").alias("template")), "site-templates")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per row of ``pages``: id, url, ``text`` and ``n_chars`` (code points).
 
     Null or empty pages and pages without content give an empty text. Pages without a readable host
-    are one site. Repeated rows count as pages of their own. Other columns are not read.
+    are one site. Repeated rows stay rows of their own. Other columns are not read.
     """
-    rows = pages.select(F.col(id_col), F.col(url_col), host_of(F.col(url_col)).alias("_host"), F.coalesce(F.col(html_col), F.lit("")).alias("_html"))
-    templates = site_templates(rows.select(F.col("_host").alias("host"), F.col("_html").alias("html")))
+    rows = pages.select(F.col(id_col), F.col(url_col), host_of(F.col(url_col)).alias("_host"), section_of(F.col(url_col)).alias("_section"), F.coalesce(F.col(html_col), F.lit("")).alias("_html"))
+    templates = site_templates(rows.select(F.col("_host").alias("host"), F.col("_section").alias("section"), F.col("_html").alias("html")))
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for htmls, found in batches:
-            yield pd.Series([main_text(h, set() if t is None else set(t.tolist())) for h, t in zip(htmls, found)], dtype=object)
-
-    extracted = rows.join(templates, F.col("_host") == F.col("host"), "left").select(id_col, url_col, text("_html", "template").alias("text"))
+            yield pd.Series([main_text(h, set(t.tolist())) for h, t in zip(htmls, found)], dtype=object)
+
+    for place in ("_host", "_section"):
+        found = templates.select(F.col("site").alias(f"{place}_site"), F.col("template").alias(f"{place}_template"))
+        rows = rows.join(found, F.col(place) == F.col(f"{place}_site"), "left")
+    none = F.array().cast("array<bigint>")
+    template = F.concat(F.coalesce("_host_template", none), F.coalesce("_section_template", none))
+    extracted = rows.select(id_col, url_col, text("_html", template).alias("text"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))

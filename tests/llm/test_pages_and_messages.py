@@ -38,6 +38,16 @@ def test_site_templates_are_removed(spark):
     assert pages.extract_text(table.limit(0)).count() == 0
 
 
+def test_section_menus_inside_main_are_removed(spark):
+    page = lambda i, menu: f'<main><div class="x"><p>{menu}</p></div><p>story {i} from <a>Rome</a></p></main>'
+    rows = [(i, f"http://a.example/sport/{i}", page(i, "Results and tables")) for i in range(6)]
+    rows += [(i, f"http://a.example/news/{i}", page(i, f"day {i}")) for i in range(6, 90)]
+    rows += [(i, f"http://a.example/same/{i}", page(0, "one page with many addresses")) for i in range(90, 100)]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert [got[i] for i in range(6)] == [f"story {i} from Rome" for i in range(6)]
+    assert got[6] == "day 6\nstory 6 from Rome" and got[90] == "one page with many addresses\nstory 0 from Rome"
+
+
 def test_test_items_are_found_in_long_texts(spark):
     filler = " ".join(f"word{i}" for i in range(3000))
     docs = [
