@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +57,16 @@ def without_rows(docs: DataFrame, rejected: DataFrame, id_col: str, text_col: st
     """``docs`` without the rows whose ``row_key`` is in ``rejected.key``; all columns are kept."""
     keys = rejected.select(F.col("key").alias("_rejected")).distinct()
     return docs.join(keys, row_key(id_col, text_col) == keys["_rejected"], "left_anti")
+
+
+def text_blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in blocks of about ``size`` bytes of ``text``; a longer text is a block of its own."""
+    for batch in batches:
+        begin = total = 0
+        for i, text in enumerate(batch["text"]):
+            if total and total + len(text) > size:
+                yield batch.iloc[begin:i].reset_index(drop=True)
+                begin, total = i, 0
+            total += len(text)
+        if begin < len(batch):
+            yield batch.iloc[begin:].reset_index(drop=True)

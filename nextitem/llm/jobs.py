@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextitem.llm import decontamination, language_model, licenses, mixture, pages, quality, simhash, substrings, token_counts
+from nextitem.llm import decontamination, language_id, language_model, licenses, mixture, pages, quality, simhash, substrings, token_alignment, token_counts
 from nextitem.sources.tables import read_table
 
 
@@ -16,9 +16,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def held_out(id_col: str = "doc_id") -> Column:
-    """A seventh of all documents, chosen by a checksum of the id."""
-    return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(7)) == 2
+def held_out(id_col: str = "doc_id", folds: int = 7, fold: int = 2) -> Column:
+    """One of ``folds`` equal parts of all documents, chosen by a checksum of the id."""
+    return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(folds)) == fold
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +68,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return pages.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.where(~held_out(folds=5, fold=0)))
+    return language_id.predict(docs, model).select("doc_id", held_out(folds=5, fold=0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies lie over each other in each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select(F.col("id").cast("bigint").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
