@@ -72,19 +72,6 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file, without its line break."""
-    jvm = spark.sparkContext._jvm
-    fs, hpath = _fs_and_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return "" if line is None else str(line)
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a table folder was fully written (its commit marker exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")
