@@ -96,8 +96,12 @@ def transactions_spanning_files(log: DataFrame) -> DataFrame:
 
 
 def normal_item_text(item: str = "itemID"):
-    """Item text without surrounding white space (space, tab, CR, LF), lower-cased."""
-    return F.lower(F.regexp_replace(F.col(item), r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    """Item text without surrounding white space (space, tab, CR, LF), each letter lower-cased by itself.
+
+    ``lower`` alone writes a final sigma in its own way and makes two characters of a dotted capital I.
+    """
+    letters = F.translate(F.regexp_replace(F.col(item), r"^[ \t\r\n]+|[ \t\r\n]+$", ""), "İΣ", "iσ")
+    return F.lower(letters)
 
 
 def item_text_variants(log: DataFrame) -> DataFrame:

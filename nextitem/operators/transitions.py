@@ -183,16 +183,16 @@ def antecedent_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("antecedent").agg(F.sum("frequency").alias("antecedent_frequency"))
 
 
-def transition_probabilities(counts: DataFrame) -> DataFrame:
-    """``(antecedent, consequent, probability)`` with p = frequency / antecedent total.
+def transition_probabilities(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, antecedent, consequent, probability)`` with p = frequency / antecedent total.
 
     A window sum over the antecedent replaces the join to the totals: the
     counts are shuffled once by antecedent and each antecedent's out-edges are
     bounded by the catalog.
     """
-    total = F.sum("frequency").over(Window.partitionBy("antecedent"))
+    total = F.sum("frequency").over(Window.partitionBy(*keys, "antecedent"))
     return counts.where(F.col("antecedent").isNotNull()).select(
-        "antecedent", "consequent", (F.col("frequency") / total).alias("probability")
+        *keys, "antecedent", "consequent", (F.col("frequency") / total).alias("probability")
     )
 
 

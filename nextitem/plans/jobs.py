@@ -9,13 +9,16 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from nextitem.functions.log_rules import END_STATE, kept_line, register_of
-from nextitem.operators import baskets, log_quality, log_stats, policy, transitions, values
-from nextitem.plans import tuning
+from nextitem.operators import baskets, histories, log_quality, log_stats, policy, transitions, values
+from nextitem.operators.indexing import broadcast_if_small
+from nextitem.plans import publishing, tuning
+from nextitem.plans.runner import training_pipeline
 from nextitem.sources import model_csv, tables
 from nextitem.workspace import is_complete, materialize, new_run_dir, write_table
 
@@ -405,6 +408,49 @@ def tune_gamma_and_depth(
     return scores
 
 
+def publish_better_model(spark: SparkSession, tables_dir: str, model_path: str | None = None, train_until: str = HIT_RATE_TRAIN_UNTIL) -> DataFrame:
+    """Compares the stored model with one of the lines before ``train_until`` on the lines after them,
+    and writes the better one to ``model_path``."""
+    before, after = _counts_before_and_after(spark, tables_dir, train_until)
+    rewards = _rewards(spark, tables_dir)
+    fresh = values.fit_action_values(transitions.transition_probabilities(before), rewards, GAMMA, DEPTH, store=new_run_dir(spark, "fresh-fit"))
+    stored = _model(spark, tables_dir).groupBy("premise", "conclusion").agg(F.max("value").alias("value"))
+    return publishing.publish_best({"stored": stored, "fresh": fresh}, after, rewards, model_path or new_run_dir(spark, "current-model"), TOP_K)
+
+
+def train_store_models(spark: SparkSession, tables_dir: str, models_path: str | None = None) -> DataFrame:
+    """One runner's model per store, all fitted together and each written as a model file of its own."""
+    stores = tables.read_table(spark, tables_dir, "log_files").where(F.col("store_id").isNotNull()).select("file_name", "store_id")
+    kept = _log(spark, tables_dir).where(kept_line()).join(broadcast_if_small(stores), "file_name")
+    # A transaction's lines can lie in files of two stores.
+    receipts = kept.select("seq", F.struct("store_id", "transactID").alias("receipt"), "itemID")
+    pairs = transitions.adjacent_pairs(receipts, transaction="receipt", distinct_lines=True).withColumn("store_id", F.col("receipt.store_id"))
+    edges = transitions.transition_probabilities(transitions.transition_counts(pairs, ["store_id"]), ["store_id"])
+    fitted = values.fit_action_values(edges, None, GAMMA, RUNNER_DEPTH, store=new_run_dir(spark, "store-fits"), keys=("store_id",))
+    models = materialize(fitted, "store-models")
+    model_csv.export_models_by(models, "store_id", models_path or new_run_dir(spark, "models-by-store"))
+    return models
+
+
+def restore_fitted_training(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Saves a training chain, fits the loaded chain, saves that too and returns the loaded model's values."""
+    folder = folder or new_run_dir(spark, "saved-training")
+    chain = training_pipeline(depth=6, store=f"{folder}/levels", rewards=_rewards(spark, tables_dir), end_state=END_STATE, gamma=0.25, default_reward=2.0)
+    chain.save(f"{folder}/chain")
+    Pipeline.load(f"{folder}/chain").fit(_log(spark, tables_dir)).save(f"{folder}/fitted")
+    return PipelineModel.load(f"{folder}/fitted").stages[-1].action_values
+
+
+def best_item_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's best next item, and how many of five models that each leave out a fifth of the transactions agree."""
+    return histories.best_item_stability(_kept(spark, tables_dir), 5, GAMMA, RUNNER_DEPTH, store=new_run_dir(spark, "stability"))
+
+
+def next_items_after_two(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three items that most often follow each two items in a row, filled up with those that follow the last one."""
+    return histories.next_items_after_two(_kept(spark, tables_dir), TOP_K)
+
+
 def explain_greedy_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chain of items whose rewards add up to the value of each item's best next item."""
     return values.best_chains(_edges(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH, store=new_run_dir(spark, "chains"))

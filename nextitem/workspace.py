@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,3 +91,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     several later steps read.
     """
     return write_table(df, new_run_dir(df.sparkSession, name))
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Lets ``write`` fill a new folder and puts it at ``path`` once it is complete.
+
+    Until then, and if ``write`` fails, the folder that was at ``path`` stays as it is. Afterwards it
+    lies beside the new one as ``<path>.before-<id>``, until its owner removes it.
+    """
+    path, tag = path.rstrip("/"), uuid.uuid4().hex[:12]
+    fresh, former = f"{path}.new-{tag}", f"{path}.before-{tag}"
+    write(fresh)
+    fs, target = _fs_and_path(spark, path)
+    at = lambda name: _fs_and_path(spark, name)[1]
+    replaces = bool(fs.exists(target))
+    if replaces and not fs.rename(target, at(former)):
+        raise OSError(f"could not set {path} aside; the new files are in {fresh}")
+    if not fs.rename(at(fresh), target):
+        if replaces:
+            fs.rename(at(former), target)
+        raise OSError(f"could not put the new files from {fresh} at {path}")

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("translog", "rewards", "model_import", "requests")
+TABLES = ("translog", "rewards", "model_import", "requests", "log_files")
 
 
 def _norm(v):

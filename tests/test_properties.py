@@ -117,3 +117,11 @@ def test_running_max_does_not_depend_on_block_size(spark, rows):
     for block in (2, 5, 1 << 16):
         got = {r.seq: r.prior_max for r in running_max_before(df, "v", keys=("file_name",), block=block).collect()}
         assert got == expected
+
+
+def test_letter_case_variants_with_special_letters(spark):
+    """A final sigma and a dotted capital I are variants of their plain small letters."""
+    from nextitem.operators.log_quality import item_text_variants
+
+    log = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",), ("İx ",), ("ix",), ("\tix",), ("alone",), (None,)], "itemID string")
+    assert sorted(map(tuple, item_text_variants(log).collect())) == [("ix", 3, 3), ("οδοσ", 2, 2)]
