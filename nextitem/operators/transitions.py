@@ -83,17 +83,20 @@ def adjacent_pairs(
     Pairs of equal items are kept here; a line delivered twice pairs with its
     copy.  With ``distinct_lines`` copies of a line count once.
 
-    With one whole-number order column, no task holds more than ``block`` order
-    values of one transaction, and copies of a line are combined before the
-    shuffle.  Other orders (timestamps, several columns) are paired by one
-    window per transaction.
+    A long transaction is cut into blocks that are paired apart and then linked,
+    so it is spread over tasks.  With one whole-number order column a block is a
+    range of ``block`` order values.  For other orders (timestamps, several
+    columns) Spark deals the lines out by ranges of transaction and order.
     """
     cols = _order_columns(order)
-    if len(cols) != 1 or dict(kept.dtypes)[cols[0]] not in ("tinyint", "smallint", "int", "bigint"):
-        return _adjacent_pairs_by_window(kept, transaction, item, cols, end_state, distinct_lines, extra)
     seq = cols[0]
-    fields = [item, *[c for c in extra if c != item]]
-    links = _linked_lines(kept, transaction, seq, fields, block, distinct_lines)
+    fields = [item, *[c for c in extra if c not in (item, *cols)]]
+    if len(cols) == 1 and dict(kept.dtypes)[seq] in ("tinyint", "smallint", "int", "bigint"):
+        placed = kept.withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
+    else:
+        ranges = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = kept.repartitionByRange(ranges, transaction, *cols).withColumn("_block", F.spark_partition_id())
+    links = _linked_lines(placed, transaction, cols, fields, distinct_lines)
     consequent = F.col(f"_to.{item}")
     if end_state is not None:
         consequent = F.when(F.col("_to").isNull(), F.lit(end_state)).otherwise(consequent)
@@ -104,20 +107,17 @@ def adjacent_pairs(
     return links.select(*selected).where(F.col("consequent").isNotNull())
 
 
-def _linked_lines(
-    kept: DataFrame, transaction: str, seq: str, fields: list[str], block: int, distinct_lines: bool
-) -> DataFrame:
+def _linked_lines(placed: DataFrame, transaction: str, cols: list[str], fields: list[str], distinct_lines: bool) -> DataFrame:
     """``(transaction, _from, _to)``: every line and the next one (null after the last).
 
-    One shuffle gathers each transaction's lines per block of order values, as a
+    Lines with a higher ``_block`` come later.  One shuffle gathers each
+    transaction's lines per block, as a
     sorted array without copies.  Lines are linked inside the arrays; only the two
     ends of each block are shuffled again, to link a transaction's blocks.  Copies
     of a line are linked to each other from their counts.
     """
-    line = F.struct(seq, *fields)
-    blocks = kept.groupBy(transaction, F.floor(F.col(seq) / F.lit(block)).alias("_block")).agg(
-        F.array_sort(F.collect_set(line)).alias("_lines")
-    )
+    line = F.struct(*cols, *fields)
+    blocks = placed.groupBy(transaction, "_block").agg(F.array_sort(F.collect_set(line)).alias("_lines"))
     following = F.slice("_lines", F.lit(2), F.size("_lines"))
     link = F.explode(F.zip_with("_lines", following, lambda a, b: F.struct(a.alias("_from"), b.alias("_to"))))
     within = blocks.select(transaction, link.alias("_link")).select(transaction, "_link.*").where(F.col("_to").isNotNull())
@@ -126,43 +126,11 @@ def _linked_lines(
     links = within.union(ends.select(transaction, "_from", next_block.alias("_to")))
     if distinct_lines:
         return links
-    copies = kept.groupBy(transaction, seq, *fields).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    copies = placed.groupBy(transaction, *cols, *fields).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
     repeats = copies.select(transaction, line.alias("_from"), F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_k"))
     return links.union(repeats.select(transaction, "_from", F.col("_from").alias("_to")))
 
 
-def _adjacent_pairs_by_window(
-    kept: DataFrame,
-    transaction: str,
-    item: str,
-    cols: list[str],
-    end_state: str | None,
-    distinct_lines: bool,
-    extra: Sequence[str],
-) -> DataFrame:
-    """Pairs by one window per transaction, for orders that can't be cut into blocks."""
-    window = Window.partitionBy(transaction).orderBy(*[F.col(c) for c in cols])
-    lines = kept
-    if distinct_lines:
-        first = cols[0]
-        lines = lines.withColumn("_prev_order", F.lag(first).over(window)).where(
-            F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(first))
-        ).drop("_prev_order")
-    nxt = F.lead(item).over(window)
-    if end_state is not None:
-        nxt = F.coalesce(nxt, F.lit(end_state))
-    selected = [
-        F.col(transaction),
-        F.col(cols[0]),
-        F.col(item).alias("antecedent"),
-        nxt.alias("consequent"),
-    ]
-    for name in extra:
-        selected.append(F.col(name))
-        selected.append(F.lead(name).over(window).alias(f"next_{name}"))
-    return lines.select(*selected).where(F.col("consequent").isNotNull())
-
-
 def transition_counts(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, antecedent, consequent, frequency)`` over pairs of different items."""
     return (

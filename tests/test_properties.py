@@ -7,6 +7,7 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nextitem.operators import transitions, values
 
@@ -125,3 +126,22 @@ def test_letter_case_variants_with_special_letters(spark):
 
     log = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",), ("İx ",), ("ix",), ("\tix",), ("alone",), (None,)], "itemID string")
     assert sorted(map(tuple, item_text_variants(log).collect())) == [("ix", 3, 3), ("οδοσ", 2, 2)]
+
+
+def test_timestamp_orders_pair_like_one_window(spark):
+    """One transaction holds a third of all lines; several tasks pair them, with the result of a single window."""
+    import datetime
+
+    from pyspark.sql import Window
+
+    start = datetime.datetime(2026, 2, 2)
+    rows = [("big" if i % 3 == 0 else f"t{i % 50}", start + datetime.timedelta(seconds=(i * 7919) % 6000), i % 2, f"P{i % 13}") for i in range(6000)]
+    lines = spark.createDataFrame(rows, "transactID string, ts timestamp_ntz, part int, itemID string").distinct()
+    one = Window.partitionBy("transactID").orderBy("ts", "part", "itemID")
+    expected = lines.select("transactID", "ts", F.col("itemID").alias("antecedent"), F.lead("itemID").over(one).alias("consequent"), "part", F.lead("part").over(one))
+    pairs = transitions.adjacent_pairs(lines, order=["ts", "part"], extra=["part"], distinct_lines=True)
+    assert sorted(map(tuple, pairs.collect())) == sorted(tuple(r) for r in expected.collect() if r.consequent is not None)
+    ranges = lines.repartitionByRange(8, "transactID", "ts", "part").where("transactID = 'big'")
+    assert ranges.select(F.spark_partition_id()).distinct().count() > 2
+    ended = transitions.adjacent_pairs(lines.unionByName(lines), order="ts", end_state="#END#")
+    assert ended.count() == 2 * lines.count()
