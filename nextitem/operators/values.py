@@ -22,10 +22,12 @@ scaling by it is exact in binary floating point, so the results are bit for
 bit those of the per-depth form above.
 
 Every level is at most one row per state.  The rewarded edges are
-written once as a table bucketed by antecedent; when the number of states
-is below ``MAX_BROADCAST_STATES`` each level is broadcast to them, so a level
-is one stage without a shuffle (beyond that bound, levels are joined with a
-shuffle).  With a ``store`` folder finished levels are written as parquet
+written once as a table bucketed by antecedent; when the states are few and
+short enough (``MAX_BROADCAST_STATES``, ``MAX_BROADCAST_BYTES``) each level is
+broadcast to them, so a level is one stage without a shuffle.  Beyond these
+bounds the edges are also written bucketed by consequent.  A level then moves
+only its own rows to the edges, and one maximum per antecedent and bucket back.
+With a ``store`` folder finished levels are written as parquet
 tables, which cuts the lineage.  Every fit has a folder of its own in there.
 A fit that is given a name (``run``) finds the edges and levels that an earlier
 run of that name and the same settings finished, and goes on from them.
@@ -35,6 +37,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,9 +119,10 @@ def _rewarded(edges: DataFrame, rewards: DataFrame | None, default_reward: float
     return with_reward.select(*keys, "antecedent", "consequent", (F.col("probability") * r).alias("pr"))
 
 
-# Largest level (one row per state) that is broadcast to the edges; larger
-# levels are joined with a shuffle instead.
+# Largest level (one row per state) that is broadcast to the edges, in rows and
+# in bytes of state text.
 MAX_BROADCAST_STATES = 2_000_000
+MAX_BROADCAST_BYTES = 100 << 20
 
 
 def _below(level: DataFrame, broadcast: bool, keys=()) -> DataFrame:
@@ -144,10 +148,19 @@ def _next_level(
     return step.groupBy(*keys, "antecedent").agg(F.max("step").alias("u")).withColumnRenamed("antecedent", "state")
 
 
-def broadcast_levels(rewarded: DataFrame, max_states: int = MAX_BROADCAST_STATES, keys=()) -> bool:
-    """True when a level (one row per antecedent) is small enough to broadcast; one count."""
-    states = rewarded.select(F.count_distinct(*keys, "antecedent")).first()[0]
-    return states <= max_states
+def broadcast_levels(rewarded: DataFrame, keys=()) -> bool:
+    """True when a level (one row per antecedent) is small enough to broadcast; one aggregate."""
+    states = rewarded.select(*keys, "antecedent").distinct()
+    rows, size = states.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("antecedent")), F.lit(0))).first()
+    return rows <= MAX_BROADCAST_STATES and size <= MAX_BROADCAST_BYTES
+
+
+def edges_for_levels(rewarded: DataFrame, store: str | None = None, keys=()) -> tuple[DataFrame, bool]:
+    """(edges bucketed for the way levels reach them, whether levels are broadcast)."""
+    if broadcast_levels(rewarded, keys):
+        return rewarded, True
+    root = store or new_run_dir(rewarded.sparkSession, "edges")
+    return _bucketed(rewarded, root, "edges_by_consequent", [*keys, "consequent"]), False
 
 
 def horizon_levels(
@@ -213,30 +226,34 @@ def prepare_edges(
     at most twice the session's default parallelism (every level reads every
     bucket).
     """
-    spark = edges.sparkSession
     rewarded = _rewarded(edges, rewards, default_reward, keys)
-    root = store or new_run_dir(spark, "edges")
-    done = [name for name in list_folders(spark, root) if name.startswith("edges-") and is_complete(spark, f"{root}/{name}")]
+    return _bucketed(rewarded, store or new_run_dir(edges.sparkSession, "edges"), "edges", ["antecedent"], buckets)
+
+
+def _bucketed(rewarded: DataFrame, root: str, kind: str, columns: list[str], buckets: int | None = None) -> DataFrame:
+    """``rewarded`` as the table ``<root>/<kind>-<buckets>`` bucketed by ``columns``; a finished one is used as it is."""
+    spark = rewarded.sparkSession
+    done = [name for name in list_folders(spark, root) if name.startswith(f"{kind}-") and is_complete(spark, f"{root}/{name}")]
     if done:
-        return _bucketed_table(rewarded, f"{root}/{done[0]}", int(done[0].split("-")[1]))
+        return _bucketed_table(rewarded, f"{root}/{done[0]}", int(done[0].split("-")[1]), columns)
     count = buckets or min(
         int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism
     )
-    folder, name = f"{root}/edges-{count}", f"nextitem_edges_{uuid.uuid4().hex}"
-    rewarded.repartition(count, "antecedent").write.mode("overwrite").bucketBy(count, "antecedent").option("path", folder).saveAsTable(name)
+    folder, name = f"{root}/{kind}-{count}", f"nextitem_edges_{uuid.uuid4().hex}"
+    rewarded.repartition(count, *columns).write.mode("overwrite").bucketBy(count, *columns).option("path", folder).saveAsTable(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return _bucketed_table(rewarded, folder, count)
+    return _bucketed_table(rewarded, folder, count, columns)
 
 
-def _bucketed_table(like: DataFrame, folder: str, buckets: int) -> DataFrame:
-    """The table in ``folder``, bucketed by antecedent, with the columns of ``like``.
+def _bucketed_table(like: DataFrame, folder: str, buckets: int, by: list[str]) -> DataFrame:
+    """The table in ``folder``, bucketed by the columns ``by``, with the columns of ``like``.
 
     Its catalog entry is dropped at once; the returned DataFrame keeps the bucketed scan.
     """
     spark = like.sparkSession
     name = f"nextitem_edges_{uuid.uuid4().hex}"
     columns = ", ".join(f"`{c}` {kind}" for c, kind in like.dtypes)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (antecedent) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(by)}) INTO {buckets} BUCKETS LOCATION '{folder}'")
     table = spark.table(name)
     table.schema  # resolves the scan while the catalog entry exists
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -277,7 +294,7 @@ def best_chains(
     """
     store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, store=store)
-    small = broadcast_levels(rewarded)
+    rewarded, small = edges_for_levels(rewarded, store)
     levels = horizon_levels(rewarded, gamma, depth - 1, store, 1, small)
     chain = walk = None
     for step in range(1, depth + 1):
@@ -316,7 +333,7 @@ def fit_action_values(
     """
     store = fit_folder(store, run, (gamma, default_reward, tuple(keys)))
     rewarded = prepare_edges(edges, rewards, default_reward, store, keys=keys)
-    small = broadcast_levels(rewarded, keys=keys)
+    rewarded, small = edges_for_levels(rewarded, store, keys)
     levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, every, small, keys)
     return _values_from_level(rewarded, levels[-1] if levels else None, gamma, depth, small, keys)
 
@@ -332,21 +349,20 @@ def depth_sweep(
     """``(premise, conclusion, depth, value)`` for every depth limit 1..max_depth from one pass of levels."""
     store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
-    levels = horizon_levels(rewarded, gamma, max_depth - 1, store, 1, broadcast_levels(rewarded))
-    tagged = [lvl.select("state", "u", F.lit(k + 2).alias("depth")) for k, lvl in enumerate(levels)]
-    by_depth = tagged[0]
-    for t in tagged[1:]:
-        by_depth = by_depth.unionByName(t)
-    per_depth = rewarded.select(
-        "antecedent", "consequent", "pr", F.explode(F.sequence(F.lit(1), F.lit(max_depth))).alias("depth")
-    )
-    below = by_depth.select(F.col("state").alias("consequent"), "depth", "u")
-    return per_depth.join(below, ["consequent", "depth"], "left").select(
+    rewarded, small = edges_for_levels(rewarded, store)
+    levels = horizon_levels(rewarded, gamma, max_depth - 1, store, 1, small)
+    # All levels of a state lie in one row, so the edges look them up once and are multiplied last.
+    none = rewarded.select(F.col("antecedent").alias("state"), F.lit(0).alias("depth"), F.lit(0.0).alias("u")).limit(0)
+    tagged = reduce(DataFrame.union, [lvl.select("state", F.lit(k + 2).alias("depth"), "u") for k, lvl in enumerate(levels)], none)
+    by_state = tagged.groupBy(F.col("state").alias("consequent")).agg(F.map_from_entries(F.collect_list(F.struct("depth", "u"))).alias("u"))
+    found = rewarded.join(F.broadcast(by_state) if small else by_state, "consequent", "left")
+    per_depth = found.select("antecedent", "consequent", "pr", "u", F.explode(F.sequence(F.lit(1), F.lit(max_depth))).alias("depth"))
+    return per_depth.select(
         F.col("antecedent").alias("premise"),
         F.col("consequent").alias("conclusion"),
         F.col("depth").cast("int").alias("depth"),
         F.when(F.col("depth") == 1, F.col("pr"))
-        .otherwise(F.col("pr") + F.lit(float(gamma)) * F.coalesce(F.col("u"), F.lit(0.0)))
+        .otherwise(F.col("pr") + F.lit(float(gamma)) * F.coalesce(F.col("u")[F.col("depth")], F.lit(0.0)))
         .alias("value"),
     )
 
@@ -381,7 +397,7 @@ def converged_action_values(
     store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
     max_step = rewarded.agg(F.max(F.abs("pr"))).first()[0] or 0.0
-    small = broadcast_levels(rewarded)
+    rewarded, small = edges_for_levels(rewarded, store)
     count = levels_for_tolerance(float(max_step), gamma, tolerance)
     levels = horizon_levels(rewarded, gamma, count, store, 8, small)
     return _values_from_level(rewarded, levels[-1], gamma, 2, small)
@@ -398,7 +414,8 @@ def state_values(
     """``(state, value)``: ``R(state) + W_1(state)`` for every state of the graph."""
     store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
-    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, 4, broadcast_levels(rewarded))
+    rewarded, small = edges_for_levels(rewarded, store)
+    levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, 4, small)
     states = (
         rewarded.select(F.col("antecedent").alias("state"))
         .union(rewarded.select(F.col("consequent").alias("state")))
@@ -434,7 +451,7 @@ def path_values(
     """
     store = fit_folder(store)
     rewarded = prepare_edges(edges, rewards, default_reward, store)
-    small = broadcast_levels(rewarded)
+    rewarded, small = edges_for_levels(rewarded, store)
     levels = horizon_levels(rewarded, gamma, max(depth_limit - 1, 0), store, 1, small)
     spark = probes.sparkSession
     tagged = [lvl.select("state", "u", F.lit(k + 1).alias("_level")) for k, lvl in enumerate(levels)]

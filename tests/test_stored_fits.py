@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from nextitem.operators import indexing, policy, transitions, values
 from nextitem.plans import runner
 from nextitem.plans.stages import ActionValueEstimator
@@ -69,3 +72,55 @@ def test_serving_without_broadcasts_gives_the_same(spark, monkeypatch):
     monkeypatch.setattr(indexing, "MAX_BROADCAST_BYTES", 0)
     assert difference(spark_rows(policy.greedy_slots(requests, model)), small) is None
     assert sorted(small)[:3] == [(1, 1, "E"), (1, 2, "D"), (1, 3, "C")] and len(small) == 8
+
+
+def test_every_fit_is_the_same_without_broadcast_levels(spark, monkeypatch):
+    draw = random.Random(3)
+    pairs = sorted({(f"s{draw.randrange(40)}", f"s{draw.randrange(40)}") for _ in range(300)})
+    edges = spark.createDataFrame([(a, c, draw.randint(1, 8) / 8) for a, c in pairs if a != c], EDGES)
+    rewards = spark.createDataFrame([(f"s{i}", float(draw.randint(-3, 9))) for i in range(0, 40, 2)], "state string, reward double")
+    keyed = edges.withColumn("model", F.lit(1)).union(edges.withColumn("model", F.lit(2)).where("antecedent > 's2'")).select("model", *edges.columns)
+    probes = spark.createDataFrame([("s1", 0.5, 0), ("s2", 1.0, 3), ("none", 1.0, 4)], "state string, probability double, depth int")
+    fits = {
+        "fit": lambda: values.fit_action_values(edges, rewards, depth=5),
+        "keyed": lambda: values.fit_action_values(keyed, rewards, depth=4, keys=("model",)),
+        "sweep": lambda: values.depth_sweep(edges, rewards, max_depth=4),
+        "one depth": lambda: values.depth_sweep(edges, rewards, max_depth=1),
+        "states": lambda: values.state_values(edges, rewards, depth=4),
+        "probes": lambda: values.path_values(probes, edges, rewards, depth_limit=5),
+        "chains": lambda: values.best_chains(edges, rewards, depth=4),
+    }
+    small = {name: spark_rows(fit()) for name, fit in fits.items()}
+    monkeypatch.setattr(values, "MAX_BROADCAST_BYTES", 0)
+    for name, fit in fits.items():
+        assert difference(spark_rows(fit()), small[name]) is None, name
+
+
+def test_large_levels_come_to_the_edges(spark, monkeypatch):
+    """Beyond the broadcast bound, the edges are read in buckets and only levels and maxima are shuffled."""
+    monkeypatch.setattr(values, "MAX_BROADCAST_STATES", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([(f"s{i}", f"s{(i * 7 + j) % 50}", 0.5) for i in range(50) for j in range(2)], EDGES)
+        prepared, small = values.edges_for_levels(values.prepare_edges(edges))
+        level = values.horizon_levels(prepared, 0.5, 2, broadcast=small)[-1]
+        plan = level._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not small and "SortMergeJoin" in plan
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert shuffles and all("hashpartitioning(antecedent" in line or "hashpartitioning(consequent" not in line or "state" in line for line in shuffles)
+    join = plan[plan.index("SortMergeJoin") :]
+    edge_side = join[: join.index("Scan parquet")]
+    assert "Exchange" not in edge_side
+
+
+def test_draws_from_a_pool_too_large_to_broadcast(spark):
+    model = spark.createDataFrame([(f"s{i}", f"s{(i + j) % 12}", float(j)) for i in range(12) for j in range(1, 5)], "premise string, conclusion string, value double")
+    requests = spark.createDataFrame([(i, f"s{i % 13}", i % 6) for i in range(400)], "request_id bigint, state string, amount int")
+    slots, pool = policy.greedy_slots(requests, model), policy.state_catalog(model)
+    drawn = lambda max_pool: spark_rows(policy.with_draws(slots, pool, epsilon=0.5, attempts=2, max_pool=max_pool).select("request_id", "slot", "item", "explore", "attempt", "drawn"))
+    small = drawn(100)
+    assert difference(drawn(0), small) is None
+    assert any(row[4] == 2 for row in small) and any(row[3] and row[5] is None for row in small)
