@@ -15,21 +15,26 @@ from nextitem.workspace import materialize, new_run_dir, write_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_bytes: int | None = None) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps neither recompute it nor depend on executors that may be lost, and the shuffle
-    files it needed are removed as soon as it is written.
+    files it needed are removed as soon as it is written. ``batch_bytes`` bounds what Python
+    functions in ``df`` get at once, for rows of several megabytes.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_CLEANUP, "false")
-    conf.set(_CLEANUP, "true")
+    wanted = {_CLEANUP: "true"} | ({} if batch_bytes is None else {_BATCH: str(batch_bytes)})
+    before = {key: conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        conf.set(key, value)
     try:
         return materialize(df, name)
     finally:
-        conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def next_step(df: DataFrame, name: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -33,6 +33,8 @@ PRIOR = 30.0
 # Bytes of text in a block, and words counted together in one group.
 BLOCK = 1 << 22
 GROUP = 1 << 20
+# Bytes of blocks that a Python task gets at once.
+BATCH = 1 << 24
 # The code of the end token, and of the start in a history.
 END = 0
 _END_KEY = np.uint64(1)
@@ -116,7 +118,7 @@ def _total(asked: pd.DataFrame) -> pd.DataFrame:
 def counted(blocks: DataFrame, kind: str, groups: int) -> DataFrame:
     """(block, group, totals, n_known): the training counts of every block's words or pairs over all blocks."""
     asked = blocks.select("block", "sizes", "training", "keys", "tokens").mapInPandas(_requests(kind, groups), "block bigint, group bigint, keys binary, counts binary")
-    return stored(asked.groupBy("group").applyInPandas(_total, "block bigint, group bigint, totals binary, n_known bigint"), f"model-{kind}s")
+    return stored(asked.groupBy("group").applyInPandas(_total, "block bigint, group bigint, totals binary, n_known bigint"), f"model-{kind}s", BATCH)
 
 
 class Automaton:
@@ -134,18 +136,22 @@ class Automaton:
         arcs = together > 0
         pairs, together = pairs[arcs], together[arcs]
         weight = np.log10((together + PRIOR * p_word[pairs & 0xFFFFFFFF]) / (history[pairs >> 32] + PRIOR))
-        self.arcs = dict(zip(pairs.tolist(), weight.tolist()))
-        self.failure = np.log10(PRIOR / (history + PRIOR)).tolist()
-        self.alone = np.log10(p_word).tolist()
+        # The last arc leads nowhere; it ends the search for missing ones.
+        order = np.argsort(pairs)
+        self.arcs, self.weights = np.append(pairs[order], np.iinfo(np.int64).max), np.append(weight[order], 0.0)
+        self.failure = np.log10(PRIOR / (history + PRIOR))
+        self.alone = np.log10(p_word)
 
-    def score(self, tokens: list[int]) -> float:
-        """The log10 probability of a text, read from left to right."""
-        state, total, arcs = END, 0.0, self.arcs
-        for token in tokens:
-            weight = arcs.get(state << 32 | token)
-            total += self.failure[state] + self.alone[token] if weight is None else weight
-            state = token
-        return total
+    def steps(self, tokens: np.ndarray) -> np.ndarray:
+        """The weight of each step through texts that stand one after the other, read from left to right.
+
+        A step starts in the state that the last one led to. Where that has no arc for the token, it goes
+        over the failure arc.
+        """
+        state = histories(tokens)
+        arc = state << 32 | tokens
+        at = np.searchsorted(self.arcs, arc)
+        return np.where(self.arcs[at] == arc, self.weights[at], self.failure[state] + self.alone[tokens])
 
 
 def _score(n_training: int, n_texts: int, n_words: int):
@@ -153,13 +159,13 @@ def _score(n_training: int, n_texts: int, n_words: int):
         for batch in batches:
             for row in batch.itertuples(index=False):
                 model = Automaton(row, n_training, n_texts, n_words)
-                tokens, sizes = np.frombuffer(row.tokens, np.int32), np.frombuffer(row.sizes, np.int64)
+                tokens, sizes = np.frombuffer(row.tokens, np.int32).astype(np.int64), np.frombuffer(row.sizes, np.int64)
                 starts = np.cumsum(sizes) - sizes
                 yield pd.DataFrame({
                     "id": row.ids, "held_out": ~np.frombuffer(row.training, bool), "n_tokens": sizes,
                     "n_known": np.add.reduceat((model.seen > 0)[tokens].astype(np.int64), starts),
-                    "base_score": np.add.reduceat(np.array(model.alone)[tokens], starts),
-                    "score": [model.score(tokens[a : a + n].tolist()) for a, n in zip(starts.tolist(), sizes.tolist())],
+                    "base_score": np.add.reduceat(model.alone[tokens], starts),
+                    "score": np.add.reduceat(model.steps(tokens), starts),
                 })
 
     return score
@@ -187,4 +193,4 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     scored = blocks.drop("n_tokens", "n_training", "n_texts").join(totals[0], "block").join(totals[1], "block").mapInPandas(
         _score(size["n_training"], size["n_texts"], n_words), f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    return scored.select("id", "held_out", "n_tokens", "n_known", F.lit(size["n_training"]).cast("bigint").alias("train_tokens"), "base_score", "score")
+    return stored(scored, "model-scores", BATCH).select("id", "held_out", "n_tokens", "n_known", F.lit(size["n_training"]).cast("bigint").alias("train_tokens"), "base_score", "score")
