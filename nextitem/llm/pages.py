@@ -1,15 +1,19 @@
 """Main text of web pages, with the templates of each site removed.
 
-What a site repeats on many of its pages is its template. Every element outside the marked article is
-hashed with all that it holds, the hashes are counted per host and per section of a host, and elements
-that recur on many pages of either are deleted. A section's menu is thus found however large the host. Elements that are not content by their tag, role or class (menus, forms,
-adverts, comments and the like) go as well. Marked articles are kept whole otherwise, so a paragraph
-that many articles share is not lost.
+What a site repeats on many of its pages is its template. Elements are
+hashed with all that they hold, the hashes are counted per host and per section of a host, and elements
+that recur on many pages of either are deleted. A section's menu is thus found however large the host.
+Inside marked articles only containers are compared, so a paragraph that many articles share is not lost.
+
+Elements that are not content by their tag, role or class (menus, page headers, forms, adverts, comments
+and the like) go as well. What holds the page itself stays whatever it is: a form around menus and text is no
+form to fill in, and an article counts wherever it stands, except among comments, related stories and sidebars.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -36,130 +40,147 @@ BLOCKS = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("article aside body div dl footer form header main nav ol section table td th ul blockquote".split())
 NOT_CONTENT = frozenset("head nav footer aside form button menu dialog".split())
+# Parts of a page, which show that a form around them holds the page.
+LANDMARKS = frozenset("article main nav header footer aside".split())
+# Elements inside an article that can belong to the site's template.
+INNER_TEMPLATES = frozenset("div section ul".split())
 # Whole names: parts of names also stand in wrappers of the page, such as "has-sidebar" and "no-comments".
 NOT_CONTENT_LABELS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
-    "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comment-respond comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice "
-    "footer-menu main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-posts search-form "
-    "share-buttons sharing-buttons side-bar site-footer site-navigation social-links social-share top-bar widget-area".split()
+    "banner contentinfo footer menu modal nav navbar navigation notice pagination popup promo search share sharing social sponsor subscribe toolbar widget "
+    "footer-menu global-header header-bar main-header main-menu main-nav main-navigation nav-bar nav-links nav-menu page-footer post-navigation search-form "
+    "share-buttons sharing-buttons site-banner site-footer site-header site-navigation social-links social-share top-bar top-header".split()
 )
+# Names that begin with one of these words, such as "cookie-banner-wrap".
+NOT_CONTENT_WORDS = frozenset("ad ads advert advertisement adverts breadcrumb breadcrumbs consent cookie cookies gdpr masthead newsletter sponsored".split())
+# The same for places whose articles are not the page's own.
+OTHERS_WORDS = frozenset("comment comments disqus related replies".split())
+OTHERS_LABELS = frozenset("sidebar side-bar widget-area".split())
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "marked", "parts")
+    __slots__ = ("tag", "dropped", "foreign", "marked", "wraps", "parts")
 
-    def __init__(self, tag: str, dropped: bool, marked: bool):
-        self.tag, self.dropped, self.marked = tag, dropped, marked
+    def __init__(self, tag: str, dropped: bool, foreign: bool):
+        self.tag, self.dropped, self.foreign = tag, dropped, foreign
+        self.marked, self.wraps = tag == "article", False
         self.parts: list = []  # texts, breaks (None) and closed elements
 
 
-def _is_content(tag: str, attributes: str) -> bool:
-    if tag in NOT_CONTENT:
-        return False
-    labels = {name for m in _LABEL.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()} if "=" in attributes else ()
-    return tag in ("html", "body", "main", "article") or NOT_CONTENT_LABELS.isdisjoint(labels)
+def _labelled(tag: str, attributes: str) -> tuple[bool, bool]:
+    """(whether an element is no content by its names, whether articles in it are not the page's own)."""
+    if "=" not in attributes or tag in ("html", "body", "main", "article"):
+        return False, False
+    names = {name for m in _LABEL.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
+    words = {name.split("-", 1)[0] for name in names}
+    foreign = not (OTHERS_WORDS.isdisjoint(words) and OTHERS_LABELS.isdisjoint(names))
+    return foreign or not (NOT_CONTENT_LABELS.isdisjoint(names) and NOT_CONTENT_WORDS.isdisjoint(words)), foreign
+
+
+def _is_closed(markup: re.Match) -> bool:
+    """Whether a comment or an element whose content is not markup has its end."""
+    return markup[0].endswith("-->") if not markup[1] else re.search(rf"</{markup[1]}\s*>\Z", markup[0][-100:], re.I) is not None
 
 
 def parse(html: str) -> Element:
     """The page as a tree. Missing end tags are implied, stray ones ignored."""
-    root = Element("", False, False)
-    path, forms = [root], []
+    path = [Element("", False, False)]
+    # Where the open elements of each tag, and the containers, stand in ``path``.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    containers = [0]
 
     def close(depth: int) -> None:
         while len(path) > depth:
             done = path.pop()
+            places[done.tag].pop()
+            if done.tag in CONTAINERS:
+                containers.pop()
+            if done.tag == "form" and done.wraps:
+                # Some sites put the whole page into a form.
+                done.dropped = done.foreign
+                if places["form"]:
+                    path[places["form"][-1]].wraps = True
             path[-1].parts.append(done)
 
-    at = 0
-    for m in _MARKUP.finditer(html):
+    # No tag ends after the last ">", so none is looked for there.
+    at, last = 0, html.rfind(">") + 1
+    for m in _MARKUP.finditer(html, 0, last):
         if m.start() > at:
             path[-1].parts.append(html[at : m.start()])
         at = m.end()
         if not m[3]:
+            if at == last and (m[1] or m[0].startswith("<!--")) and not _is_closed(m):
+                at = len(html)
             continue
         tag = m[3].lower()
         if m[2]:
-            depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag), 0)
-            if depth:
-                close(depth)
+            if places[tag]:
+                close(places[tag][-1])
             continue
-        ended = {"p"} if tag in BLOCKS else set()
-        for i in range(len(path) - 1, 0, -1):
-            if path[i].tag in ended or path[i].tag in SIBLINGS.get(tag, ()):
-                close(i)
-                break
-            if path[i].tag in CONTAINERS:
-                break
+        ends = SIBLINGS.get(tag, frozenset()) | ({"p"} if tag in BLOCKS else frozenset())
+        ended = max((places[t][-1] for t in ends if places[t]), default=0)
+        if ended and ended >= containers[-1]:
+            close(ended)
         if tag in VOID:
             path[-1].parts.append(None if tag == "hr" else " ")
-        else:
-            path.append(Element(tag, not _is_content(tag, m[4]), tag == "article"))
-            if tag == "form":
-                forms.append(path[-1])
-    if at < len(html):
-        path[-1].parts.append(html[at:])
+            continue
+        if tag in LANDMARKS and places["form"]:
+            path[places["form"][-1]].wraps = True
+        labelled, foreign = _labelled(tag, m[4])
+        # An article's header holds its title.
+        element = Element(tag, labelled or tag in NOT_CONTENT or tag == "header" and not places["article"], foreign)
+        places[tag].append(len(path))
+        if tag in CONTAINERS:
+            containers.append(len(path))
+        path.append(element)
+    path[-1].parts.append(html[at:].split("<!--", 1)[0])
     close(1)
-    # Some sites put the whole page into a form.
-    for form in forms:
-        form.dropped = 2 * _length(form) <= _length(root)
-    return root
-
-
-def _length(element: Element, kept_only: bool = False) -> int:
-    """Characters of text in an element; ``kept_only``: outside dropped ones."""
-    total, waiting = 0, [element]
-    while waiting:
-        for part in waiting.pop().parts:
-            if isinstance(part, str):
-                total += len(part.strip())
-            elif part is not None and not (kept_only and part.dropped):
-                waiting.append(part)
-    return total
+    return path[0]
 
 
 def element_hashes(root: Element) -> dict[int, int]:
-    """id(element) -> hash of the element with all that it holds, for every element outside marked articles."""
+    """id(element) -> hash of the element with all that it holds, for every element that can be a template."""
+    order: list[tuple[Element, bool]] = []
+    waiting = [(root, False)]
+    while waiting:
+        element, inside = waiting.pop()
+        order.append((element, inside or element.marked))
+        waiting += [(p, inside or element.marked) for p in element.parts if isinstance(p, Element)]
     found: dict[int, int] = {}
-    for element in reversed(list(_outside(root))):
+    for element, _ in reversed(order):
         inner = xxhash.xxh3_64(element.tag)
         for part in element.parts:
-            inner.update(str(found.get(id(part), 0)) if isinstance(part, Element) else part or "\n")
+            inner.update(str(found[id(part)]) if isinstance(part, Element) else part or "\n")
         found[id(element)] = inner.intdigest() - (1 << 63)
-    return found
+    holders = _holders(order)
+    return {id(e): found[id(e)] for e, inside in order if (e.tag in INNER_TEMPLATES if inside else id(e) not in holders)}
 
 
-def _outside(root: Element) -> Iterator[Element]:
-    """The elements outside marked articles that hold none, parents first."""
-    waiting = [root]
-    while waiting:
-        element = waiting.pop()
-        if not element.marked:
-            yield element
-            waiting += [p for p in element.parts if isinstance(p, Element)]
+def _holders(order: list[tuple[Element, bool]]) -> set[int]:
+    """The elements that hold a marked article, from all elements with parents first."""
+    holders: set[int] = set()
+    for element, _ in reversed(order):
+        if any(isinstance(p, Element) and (p.marked or id(p) in holders) for p in element.parts):
+            holders.add(id(element))
+    return holders
 
 
 def _articles(root: Element) -> list[Element]:
-    """The outermost articles, or else main elements, in page order.
+    """The page's articles, or else its main elements, in page order: the outermost ones.
 
-    Without any, those of a dropped element count if one is longer than all text outside dropped
-    elements: then the element wraps the page. Comments and teasers can be marked as articles too.
+    Those inside dropped elements count only when there are no others: then the element wraps the page.
     """
-    wrappers: list[Element] = []
-    for tag in ("article", "main"):
-        found, wrappers = _marked(root, tag)
-        if found:
-            return found
-    kept = _length(root, kept_only=True) if wrappers else 0
-    while wrappers:
-        inner = []
-        for wrapper in wrappers:
-            for tag in ("article", "main"):
-                found, deeper = _marked(wrapper, tag)
-                if any(_length(element) > kept for element in found):
-                    return found
-            inner += deeper
-        wrappers = inner
+    waiting = [root]
+    while waiting:
+        inner: list[Element] = []
+        for tag in ("article", "main"):
+            found, inner = [], []
+            for top in waiting:
+                marked, dropped = _marked(top, tag)
+                found += marked
+                inner += dropped
+            if found:
+                return found
+        waiting = [element for element in inner if not element.foreign]
     return []
 
 
@@ -181,7 +202,7 @@ def main_text(html: str, template: set[int]) -> str:
     """The page's article: its blocks in order, one per line. ``template``: hashes of elements to delete."""
     root = parse(html)
     articles = _articles(root)
-    hashes = element_hashes(root) if template and not (articles and articles[0].tag == "article") else {}
+    hashes = element_hashes(root) if template else {}
     # Words of running text, such as links, recur as well: inside a main element only blocks are deleted.
     deleted = lambda part: hashes.get(id(part)) in template and (not articles or part.tag in BLOCKS)
     blocks: list[list[str]] = [[]]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import time
+from collections import Counter
+
 import pytest
 
 from nextitem.llm import decontamination, pages, quotations
@@ -22,12 +26,43 @@ QUESTION = "which river flows through the old town before it reaches the norther
         ("<form><nav>menu</nav><div><p>a long story</p></div></form>", "a long story"),
         ('<div class="widget"><aside><article><p>a long story</p></article></aside></div><p>short', "a long story"),
         ('<p>a long story</p><div id="comments"><article>reader</article></div>', "a long story"),
+        ("<header><h1>Site</h1></header><main><header>slogan</header><p>story</p></main>", "story"),
+        ("<header>Site</header><article><header><h1>Title</h1></header><p>story</p></article>", "Title\nstory"),
+        ('<div class="site-header">Site</div><div id="masthead">Daily</div><p>story', "story"),
+        ("<p>Call us.</p><form><label>Your name and all that you want to tell us</label><p>We answer soon</p><input></form>", "Call us."),
+        ('<article><p>story</p><div class="comments-list">reader</div><div class="cookie-banner-wrap">ok?</div></article>', "story"),
+        ('<div class="sidebar"><article>short</article></div><div>text outside</div>', "text outside"),
+        ("<p>a<!-- never closed > b", "a"),
+        ("<p>a<script>x > y", "a"),
+        ("<p>a</p> b <!-- c", "a\nb"),
+        ("<p>a <b c", "a <b c"),
+        ("<ul><li>1<ul><li>2<li>3</ul><li>4</ul><table><tr><td>5<td>6<tr><td>7</table>", "1\n2\n3\n4\n5\n6\n7"),
     ],
 )
 def test_main_text(html, text):
     assert pages.main_text(html, set()) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", '<a "', "</i>", "<b>", "<li><b>", "<p><i></li>", "<form><nav>", "<!--", "<script>"])
+def test_long_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    pages.main_text("<div><ul><li><ul>" + "<b>" * 50_000 + part * (1_000_000 // len(part)), {1})
+    assert time.process_time() - start < 30
+
+
+def test_templates_match_a_plain_count(spark):
+    """Every block of a site on at least five pages and a tenth of them goes, also inside articles."""
+    draw = random.Random(6)
+    notes = [f"note {i}" for i in range(30)]
+    chosen = [[n for i, n in enumerate(notes) if draw.random() < i / 60] for _ in range(80)]
+    page = lambda i, found: f"<article><p>story {i}</p><p>shared line</p>" + "".join(f"<div>{n}</div>" for n in found) + "</article>"
+    table = spark.createDataFrame([(i, f"http://a.example/{i}", page(i, found)) for i, found in enumerate(chosen)], "page_id int, url string, html string")
+    count = Counter(n for found in chosen for n in found)
+    expected = {i: "\n".join([f"story {i}", "shared line", *[n for n in found if count[n] < 8]]) for i, found in enumerate(chosen)}
+    assert {r.page_id: r.text for r in pages.extract_text(table).collect()} == expected
+    assert min(count.values()) < 8 < max(count.values())
+
+
 def test_site_templates_are_removed(spark):
     body = lambda i: f"<body><div><p>Welcome to our site</p></div><p>story number {i}</p></body>"
     rows = [(i, f"http://A.example/{i}", body(i), "x") for i in range(8)]
