@@ -29,7 +29,7 @@ from nextitem.llm.common import stored, text_blocks
 from nextitem.operators.indexing import broadcast_if_small
 
 # Bytes of text encoded together, and words and windows remembered by one task before it starts anew.
-BLOCK, REMEMBERED = 1 << 21, 800_000
+BLOCK, REMEMBERED = 1 << 20, 400_000
 # The split rule of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The rank encoder takes quadratic time on long unbroken strings; texts with one go to the other library.
