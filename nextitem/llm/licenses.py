@@ -33,7 +33,9 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 # Label -> names of the license as patterns over words with single spaces. A name that closely follows
 # one of LEADS declares the license; every word of it has to be there.
-LEADS = frozenset([b"under", b"licensed", b"terms"])
+LEADS = frozenset([b"under", b"licensed", b"terms", b"spdx"])
+# A lead that one of these words stands shortly before declares nothing.
+NEGATIONS = frozenset([b"not", b"never", b"neither", b"without"])
 
 
 def _version(number: int) -> str:
@@ -42,14 +44,14 @@ def _version(number: int) -> str:
 
 
 DECLARATIONS = {
-    "mit": "mit license",
+    "mit": "(?:mit license|(?<=identifier )mit)",
     "apache-2": f"apache(?: license)?{_version(2)}",
     "gpl-2": f"(?:gnu general public license|gnu gpl|gpl){_version(2)}",
     "gpl-3": f"(?:gnu general public license|gnu gpl|gpl){_version(3)}",
     "lgpl-2": f"(?:lesser general public license|library general public license|lgpl){_version(2)}",
     "lgpl-3": f"(?:lesser general public license|lgpl){_version(3)}",
     "agpl-3": f"(?:affero general public license|agpl){_version(3)}",
-    "bsd": "bsd license",
+    "bsd": "(?:bsd license|(?<=identifier )bsd(?: [0-4] clause)?)",
     "mpl-1": f"(?:mozilla public license|mpl){_version(1)}",
     "mpl-2": f"(?:mozilla public license|mpl){_version(2)}",
     "cc-by-nc": "(?:cc by nc|creative commons attribution non ?commercial)",
@@ -96,8 +98,12 @@ NOTICES = {label: [*_SENTENCES.get(label, []), *(paragraphs(license_text(label))
 def declared(words: list[bytes], declarations: dict[str, re.Pattern]) -> set[str]:
     """Labels of the licenses that the text declares by name."""
     joined = b" %b " % b" ".join(words)
-    near = lambda m: joined[max(0, m.start() - 80) : m.start()].split()
-    return {label for label, name in declarations.items() if any(not LEADS.isdisjoint(near(m)) for m in name.finditer(joined))}
+
+    def leads(m: re.Match) -> bool:
+        near = joined[max(0, m.start() - 80) : m.start()].split()
+        return any(word in LEADS and NEGATIONS.isdisjoint(near[max(0, i - 3) : i]) for i, word in enumerate(near))
+
+    return {label for label, name in declarations.items() if any(map(leads, name.finditer(joined)))}
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -106,10 +112,11 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
     places = []
     for phrase, label in phrases.items():
         needle = f" {phrase} ".encode()
-        at = joined.find(needle)
+        at, counted, word = joined.find(needle), 0, 0
         while at >= 0:
-            places.append((joined.count(b" ", 0, at), label))
-            at = joined.find(needle, at + 1)
+            word += joined.count(b" ", counted, at)
+            places.append((word, label))
+            counted, at = at, joined.find(needle, at + 1)
     return places
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
+import time
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -154,6 +156,25 @@ def test_license_phrases_and_notices(spark):
     assert got[5].base_labels == "apache-2"
 
 
+def test_phrase_places_match_a_plain_search():
+    draw = random.Random(1)
+    words = [draw.choice(["cc", "by", "nc", "under", "the", "mit", "license"]).encode() for _ in range(3000)]
+    plain = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.encode().split()]
+    assert licenses.phrase_places(words, licenses.PHRASES) == plain and len(plain) > 5
+    start = time.process_time()
+    assert len(licenses.phrase_places([b"cc", b"by", b"nc"] * 300_000, licenses.PHRASES)) == 300_000
+    assert time.process_time() - start < 20
+
+
+def test_identifiers_declare_and_negations_do_not():
+    names = {label: re.compile(f"(?<= ){name}(?= )".encode()) for label, name in licenses.DECLARATIONS.items()}
+    cases = {
+        "SPDX-License-Identifier: GPL-2.0-only": {"gpl-2"}, "SPDX-License-Identifier: MIT": {"mit"}, "SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "This is not licensed under the MIT License.": set(), "It was never released under the BSD license": set(), "licensed under the MIT License, not a toy": {"mit"},
+    }
+    assert {text: licenses.declared(licenses.words_of(text), names) for text in cases} == cases
+
+
 def test_licenses_are_told_apart(spark):
     warranty = licenses.license_text("mit").split("\n\n")[-1]
     cases = {
