@@ -41,7 +41,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = None, max_bytes:
     Beyond the bounds the join shuffles both sides, and adaptive execution
     splits a hot key on the large side into several tasks.
     """
-    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8) for name, kind in table.dtypes), F.lit(0))
+    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) if kind in ("string", "binary") else F.lit(8) for name, kind in table.dtypes), F.lit(0))
     rows, size = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
     small = rows <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows) and size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
     return F.broadcast(table) if small else table

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextitem.functions.log_rules import kept_line
-from nextitem.operators.indexing import dense_index
-from nextitem.workspace import materialize
+from nextitem.operators.indexing import broadcast_if_small, dense_index
 from nextitem.operators.transitions import adjacent_pairs, transition_counts, transition_probabilities
+from nextitem.operators.values import write_bucketed
+from nextitem.workspace import materialize, new_run_dir
 
 
 def item_popularity(kept: DataFrame) -> DataFrame:
@@ -136,37 +137,27 @@ def reachable_states(counts: DataFrame, steps: int = 4) -> DataFrame:
     """``(state, reach_1, reachable)``: distinct states other than itself reachable in 1..steps edges.
 
     ``counts`` holds each (antecedent, consequent) once.  States get dense ids;
-    each state's reach set is a bitmap in Spark's built-in bitmap format (one
-    row per id bucket of 32768 states).  A level joins edges to the previous
-    level's bitmaps and ORs them per antecedent, so the cost is edges x
-    buckets per level, never the pairs of states.  The state's own bit is ORed
-    in at the end and subtracted once, which excludes the state whether or not
-    a cycle leads back to it.  The edges, the id table and the id-tagged
-    edges are written once, since several steps read them.
+    the states within k steps of a state, itself included, are a bitmap in
+    Spark's built-in format (one row per id bucket of 32768 states).  Each state
+    also counts as its own successor, so a level is the OR of its successors'
+    bitmaps one level below, and the state itself is subtracted at the end.
+    The edges are written bucketed by state.  While a level is small enough to
+    be broadcast, it is joined and combined where the edges lie, so nothing
+    that grows with edges x bitmap size is shuffled.
     """
     edges = materialize(counts.select(F.col("antecedent").alias("x"), F.col("consequent").alias("y")), "reach-edges")
-    states = materialize(edges.select(F.col("x").alias("s")).union(edges.select(F.col("y").alias("s"))).distinct(), "reach-states")
+    states = edges.select(F.col("x").alias("s")).union(edges.select(F.col("y").alias("s"))).distinct()
     ids = materialize(dense_index(states, "s").select("s", (F.col("index") + 1).alias("id")), "reach-ids")
-    tagged = edges.join(ids.select(F.col("s").alias("y"), F.col("id").alias("yid")), "y")
-    e = materialize(tagged.select("x", "y", "yid"), "reach-tagged")
-
-    def bits(df: DataFrame, key: str, id_col: str) -> DataFrame:
-        return df.groupBy(F.col(key).alias("x"), F.bitmap_bucket_number(id_col).alias("b")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(id_col)).alias("bm")
-        )
-
-    direct = bits(e, "x", "yid")
-    first = e.groupBy("x").agg(F.count(F.lit(1)).alias("reach_1"))
-    own = bits(ids.withColumnRenamed("s", "x"), "x", "id").join(first.select("x"), "x", "left_semi")
-    reach = direct
+    own = ids.select(F.col("s").alias("x"), F.col("s").alias("y"))
+    numbered = edges.union(own).join(ids.withColumnsRenamed({"s": "y", "id": "yid"}), "y").join(ids.withColumnsRenamed({"s": "x", "id": "xid"}), "x")
+    steps_out = write_bucketed(numbered.select("xid", "yid"), new_run_dir(counts.sparkSession, "reach"), "steps", ["xid"])
+    reach = steps_out.groupBy("xid", F.bitmap_bucket_number("yid").alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("yid")).alias("bm"))
     for _ in range(steps - 1):
-        onward = e.join(reach.select(F.col("x").alias("y"), "b", "bm"), "y").select("x", "b", "bm")
-        reach = onward.unionByName(direct).groupBy("x", "b").agg(F.bitmap_or_agg("bm").alias("bm"))
-    closed = reach.unionByName(own).groupBy("x", "b").agg(F.bitmap_or_agg("bm").alias("bm"))
-    reachable = closed.groupBy("x").agg((F.sum(F.bitmap_count("bm")) - 1).alias("reachable"))
-    return first.join(reachable, "x").select(
-        F.col("x").alias("state"), "reach_1", F.col("reachable").cast("bigint").alias("reachable")
-    )
+        below = broadcast_if_small(materialize(reach.withColumnRenamed("xid", "yid"), "reach-level"))
+        reach = steps_out.join(below, "yid").groupBy("xid", "b").agg(F.bitmap_or_agg("bm").alias("bm"))
+    reachable = reach.groupBy("xid").agg((F.sum(F.bitmap_count("bm")) - 1).cast("bigint").alias("reachable"))
+    first = edges.groupBy(F.col("x").alias("state")).agg(F.count(F.lit(1)).alias("reach_1"))
+    return first.join(ids, F.col("state") == F.col("s")).join(reachable, F.col("id") == F.col("xid")).select("state", "reach_1", "reachable")
 
 
 def transition_drift(pairs: DataFrame, group: str) -> DataFrame:

@@ -104,15 +104,16 @@ def basket_next_items(kept: DataFrame, model: DataFrame, k: int = 3) -> DataFram
     of its state at most, and each is looked up on its own.  A conclusion with
     several values takes the highest.
     """
-    baskets = kept.groupBy("transactID").agg(F.max_by("itemID", "seq").alias("state"), F.collect_set("itemID").alias("_items"))
+    bought = kept.groupBy("transactID", F.col("itemID").alias("item")).agg(F.max("seq").alias("_last"))
+    baskets = bought.groupBy("transactID").agg(F.max_by("item", "_last").alias("state"), F.count(F.lit(1)).alias("_items"))
     best = model.groupBy("premise", "conclusion").agg(F.max("value").alias("value"))
     ranked = materialize(rank_actions(best), "ranked-actions")
     actions = broadcast_if_small(ranked.groupBy("premise").agg(F.max("rank").alias("_actions")))
     served = baskets.join(actions, baskets["state"] == actions["premise"]).drop("premise")
-    looked_at = F.sequence(F.lit(1), F.least(F.size("_items") + F.lit(k), F.col("_actions")))
-    slots = served.select("transactID", "state", "_items", F.explode(looked_at).alias("_slot"))
+    looked_at = F.sequence(F.lit(1), F.least(F.col("_items") + F.lit(k), F.col("_actions")).cast("int"))
+    slots = served.select("transactID", "state", F.explode(looked_at).alias("_slot"))
     found = slots.join(broadcast_if_small(ranked), (F.col("state") == F.col("premise")) & (F.col("_slot") == F.col("rank")))
-    new = found.where(~F.array_contains("_items", F.col("conclusion"))).select("transactID", "_slot", F.col("conclusion").alias("item"), "value")
+    new = found.select("transactID", "_slot", F.col("conclusion").alias("item"), "value").join(bought, ["transactID", "item"], "left_anti")
     place = F.row_number().over(Window.partitionBy("transactID").orderBy("_slot"))
     return new.withColumn("rank", place).where(F.col("rank") <= k).select("transactID", "rank", "item", "value")
 

@@ -43,6 +43,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextitem.operators.transitions import SEQ_BLOCK, adjacent_pairs, drop_self_transitions
 from nextitem.workspace import is_complete, list_folders, materialize, new_run_dir, write_table
 
 DEFAULT_GAMMA = 0.5
@@ -130,7 +131,7 @@ def _below(level: DataFrame, broadcast: bool, keys=()) -> DataFrame:
     return F.broadcast(below) if broadcast else below
 
 
-def _next_level(
+def next_level(
     rewarded: DataFrame, previous: DataFrame | None, gamma: float, broadcast: bool = False, keys=()
 ) -> DataFrame:
     """``(state, u)``: one level of the horizon table from the level below it.
@@ -160,7 +161,7 @@ def edges_for_levels(rewarded: DataFrame, store: str | None = None, keys=()) ->
     if broadcast_levels(rewarded, keys):
         return rewarded, True
     root = store or new_run_dir(rewarded.sparkSession, "edges")
-    return _bucketed(rewarded, root, "edges_by_consequent", [*keys, "consequent"]), False
+    return write_bucketed(rewarded, root, "edges_by_consequent", [*keys, "consequent"]), False
 
 
 def horizon_levels(
@@ -191,7 +192,7 @@ def horizon_levels(
         for k in range(1, start)
     ] + ([previous] if start else [])
     for k in range(start + 1, levels + 1):
-        current = _next_level(rewarded, previous, gamma, broadcast, keys)
+        current = next_level(rewarded, previous, gamma, broadcast, keys)
         if store and (k % every == 0 or k == levels):
             current = write_table(current, f"{store}/level={k}")
         out.append(current)
@@ -227,10 +228,10 @@ def prepare_edges(
     bucket).
     """
     rewarded = _rewarded(edges, rewards, default_reward, keys)
-    return _bucketed(rewarded, store or new_run_dir(edges.sparkSession, "edges"), "edges", ["antecedent"], buckets)
+    return write_bucketed(rewarded, store or new_run_dir(edges.sparkSession, "edges"), "edges", ["antecedent"], buckets)
 
 
-def _bucketed(rewarded: DataFrame, root: str, kind: str, columns: list[str], buckets: int | None = None) -> DataFrame:
+def write_bucketed(rewarded: DataFrame, root: str, kind: str, columns: list[str], buckets: int | None = None) -> DataFrame:
     """``rewarded`` as the table ``<root>/<kind>-<buckets>`` bucketed by ``columns``; a finished one is used as it is."""
     spark = rewarded.sparkSession
     done = [name for name in list_folders(spark, root) if name.startswith(f"{kind}-") and is_complete(spark, f"{root}/{name}")]
@@ -260,7 +261,7 @@ def _bucketed_table(like: DataFrame, folder: str, buckets: int, by: list[str]) -
     return table
 
 
-def _values_from_level(
+def values_from_level(
     rewarded: DataFrame, level: DataFrame | None, gamma: float, depth: int, broadcast: bool = False, keys=()
 ) -> DataFrame:
     if depth <= 0:
@@ -281,7 +282,7 @@ def _values_from_level(
 
 def values_at_depth(rewarded: DataFrame, levels: list[DataFrame], gamma: float, depth: int, broadcast: bool = False) -> DataFrame:
     """``(premise, conclusion, value)`` at one depth limit, from levels that reach at least as deep."""
-    return _values_from_level(rewarded, levels[depth - 2] if depth > 1 else None, gamma, depth, broadcast)
+    return values_from_level(rewarded, levels[depth - 2] if depth > 1 else None, gamma, depth, broadcast)
 
 
 def best_chains(
@@ -335,7 +336,7 @@ def fit_action_values(
     rewarded = prepare_edges(edges, rewards, default_reward, store, keys=keys)
     rewarded, small = edges_for_levels(rewarded, store, keys)
     levels = horizon_levels(rewarded, gamma, max(depth - 1, 0), store, every, small, keys)
-    return _values_from_level(rewarded, levels[-1] if levels else None, gamma, depth, small, keys)
+    return values_from_level(rewarded, levels[-1] if levels else None, gamma, depth, small, keys)
 
 
 def depth_sweep(
@@ -400,7 +401,7 @@ def converged_action_values(
     rewarded, small = edges_for_levels(rewarded, store)
     count = levels_for_tolerance(float(max_step), gamma, tolerance)
     levels = horizon_levels(rewarded, gamma, count, store, 8, small)
-    return _values_from_level(rewarded, levels[-1], gamma, 2, small)
+    return values_from_level(rewarded, levels[-1], gamma, 2, small)
 
 
 def state_values(
@@ -473,22 +474,33 @@ def path_values(
 
 
 def observed_action_values(
-    kept: DataFrame, rewards: DataFrame, gamma: float = DEFAULT_GAMMA, steps: int = DEFAULT_DEPTH, default_reward: float = DEFAULT_REWARD
+    kept: DataFrame,
+    rewards: DataFrame,
+    gamma: float = DEFAULT_GAMMA,
+    steps: int = DEFAULT_DEPTH,
+    default_reward: float = DEFAULT_REWARD,
+    block: int = SEQ_BLOCK,
 ) -> DataFrame:
     """``(premise, conclusion, occurrences, value)``: what transactions went on to earn after each step.
 
     A step's return is the discounted sum of the rewards of the next ``steps``
     items, the first undiscounted; ``value`` is its mean.  Copies of a line and
-    equal items directly after each other count once.
+    equal items directly after each other count once.  A long transaction is cut
+    into blocks of ``block`` values of ``seq``, which are summed up apart.
     """
-    by_item = rewards.select(F.col("state").alias("itemID"), F.col("reward").cast("double").alias("_reward"))
-    in_order = Window.partitionBy("transactID").orderBy("seq")
-    lines = kept.select("seq", "transactID", "itemID").distinct().withColumn("_before", F.lag("itemID").over(in_order))
-    changes = lines.where(F.col("_before").isNull() | (F.col("_before") != F.col("itemID"))).join(by_item, "itemID", "left")
-    reward = F.coalesce(F.col("_reward"), F.lit(float(default_reward)))
-    earned = sum((F.coalesce(F.lead(reward, j).over(in_order), F.lit(0.0)) * F.lit(float(gamma) ** (j - 1)) for j in range(1, steps + 1)), F.lit(0.0))
-    walks = changes.select(F.col("itemID").alias("premise"), F.lead("itemID").over(in_order).alias("conclusion"), earned.alias("_earned"))
-    return walks.where(F.col("conclusion").isNotNull()).groupBy("premise", "conclusion").agg(
+    by_item = rewards.select(F.col("state").alias("consequent"), F.coalesce(F.col("reward").cast("double"), F.lit(float(default_reward))).alias("reward"))
+    taken = drop_self_transitions(adjacent_pairs(kept, distinct_lines=True, block=block)).join(by_item, "consequent", "left")
+    taken = taken.select("transactID", F.floor(F.col("seq") / F.lit(block)).alias("_block"), "seq", "antecedent", "consequent", F.coalesce("reward", F.lit(float(default_reward))).alias("reward"))
+    # The last steps of a block also earn the rewards of the first ones after it.
+    ahead = max(steps - 1, 1)
+    first = F.slice(F.array_sort(F.collect_list(F.struct("seq", "reward"))), 1, ahead)
+    next_blocks = Window.partitionBy("transactID").orderBy("_block").rowsBetween(1, ahead)
+    later = taken.groupBy("transactID", "_block").agg(first.alias("_first")).withColumn("_later", F.flatten(F.collect_list("_first").over(next_blocks)))
+    later = later.select("transactID", "_block", F.explode(F.slice("_later", 1, ahead)).alias("_step")).select("transactID", "_block", "_step.*")
+    in_order = Window.partitionBy("transactID", "_block").orderBy("seq")
+    earned = sum((F.coalesce(F.lead("reward", j).over(in_order), F.lit(0.0)) * F.lit(float(gamma) ** j) for j in range(1, steps)), F.col("reward"))
+    walks = taken.unionByName(later, allowMissingColumns=True).select("antecedent", "consequent", earned.alias("_earned"))
+    return walks.where(F.col("antecedent").isNotNull()).groupBy(F.col("antecedent").alias("premise"), F.col("consequent").alias("conclusion")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.avg("_earned").alias("value")
     )
 

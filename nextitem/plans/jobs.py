@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from nextitem.functions.log_rules import END_STATE, kept_line, register_of
-from nextitem.operators import baskets, histories, log_quality, log_stats, policy, transitions, values
+from nextitem.functions.log_rules import END_STATE, delivery_day, kept_line, register_of
+from nextitem.operators import baskets, histories, log_quality, log_stats, policy, refits, transitions, values
 from nextitem.operators.indexing import broadcast_if_small
 from nextitem.plans import publishing, tuning
 from nextitem.plans.runner import training_pipeline
@@ -471,6 +471,15 @@ def observed_action_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return values.observed_action_values(_kept(spark, tables_dir), _rewards(spark, tables_dir), GAMMA, DEPTH)
 
 
+def refit_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rewarded depth-10 model of the whole log, made from the one before the last delivery
+    day by computing only the states whose values that day could change."""
+    log, rewards, run = _log(spark, tables_dir), _rewards(spark, tables_dir), new_run_dir(spark, "refit")
+    before = log.where(delivery_day() < log.select(F.max(delivery_day())).scalar())
+    refits.refit_action_values(transitions.edges_from_log(before), rewards, f"{run}/before", gamma=GAMMA, depth=DEPTH)
+    return refits.refit_action_values(transitions.edges_from_log(log), rewards, f"{run}/now", f"{run}/before", GAMMA, DEPTH)
+
+
 def resume_action_value_fit(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The rewarded depth-10 fit with every level persisted under ``store``; run again with
     the same ``store`` and tables after a stop, it resumes from the last finished level."""
