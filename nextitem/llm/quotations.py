@@ -3,19 +3,23 @@
 A reply repeats what it answers in lines that start with ``>``, one mark per level. Each run of lines
 of one level is a passage. A message's own text is its lines without a mark. Passages and own texts
 are normalised and hashed, whole and by paragraph, so a reply may quote a part only or answer between
-the quoted paragraphs. Each is joined to the earliest message of the same conversation that wrote it.
-The longest one at the shallowest level with an earlier original names the message that is answered. The depth of each message in its thread follows by pointer doubling, so a thread of a
+the quoted paragraphs. Each is linked to the latest earlier message of the same conversation that
+wrote it. The longest one at the shallowest level with such an original names the message that is
+answered. The depth of each message in its thread follows by pointer doubling, so a thread of a
 million replies takes twenty rounds. Everything is DataFrame expressions; no conversation is ever
 gathered in one row or task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextitem.llm.common import stored
 
+# Turns per block when originals are looked up: no task sorts more of one text's places in a conversation.
+TURN_BLOCK = 1 << 14
+
 
 def quote_level(line: Column) -> Column:
     """The number of quotation marks in front of a line."""
@@ -53,6 +57,26 @@ def own_text(passages: Column) -> Column:
     return F.regexp_replace(kept, r"^\s*\n|\s+$", "")
 
 
+def latest_originals(quoted: DataFrame, written: DataFrame, block: int = TURN_BLOCK) -> DataFrame:
+    """``quoted`` (conv, turn, name, ...) with ``original``: the latest turn before ``turn`` in ``written`` (conv, turn, name).
+
+    Quotes without an original are dropped. A text that is written and quoted in very many turns
+    of one conversation is looked up in blocks of turns, and each block starts with the last
+    original of the blocks before it.
+    """
+    by = ["conv", "name", "_block"]
+    places = written.select("conv", "turn", "name", F.col("turn").alias("_wrote")).distinct().unionByName(quoted.withColumn("_wrote", F.lit(None)), allowMissingColumns=True)
+    places = places.withColumn("_block", F.floor(F.col("turn") / F.lit(block)))
+    before = Window.partitionBy("conv", "name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = places.groupBy(*by).agg(F.max("_wrote").alias("_last")).select(*by, F.max("_last").over(before).alias("_carried")).where(F.col("_carried").isNotNull())
+    carried = carried.withColumnsRenamed({name: f"{name}_of" for name in by})
+    earlier = F.max("_wrote").over(Window.partitionBy(*by).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1))
+    found = places.withColumn("_earlier", earlier).where(F.col("_wrote").isNull())
+    same = F.col("conv").eqNullSafe(F.col("conv_of")) & (F.col("name") == F.col("name_of")) & (F.col("_block") == F.col("_block_of"))
+    found = found.join(carried, same, "left").withColumn("original", F.coalesce("_earlier", "_carried"))
+    return found.where(F.col("original").isNotNull()).select(*quoted.columns, "original")
+
+
 def _depths(parents: DataFrame) -> DataFrame:
     """(conv, turn, root, depth) from (conv, turn, parent): each round doubles the distance looked up.
 
@@ -85,12 +109,10 @@ def link_quotations(messages: DataFrame, conv_col: str = "conv_id", turn_col: st
     quotes = F.transform(F.filter("_passages", lambda p: p["level"] > 0), lambda p: F.struct(p["level"].alias("level"), named_parts(F.array(p["text"])).alias("parts")))
     read = stored(read.select("conv", "turn", "role", "own", named_parts(F.concat(F.array("own"), runs)).alias("written"), quotes.alias("quotes")), "messages-read")
     written = read.where("turn is not null").select("conv", "turn", F.explode("written.name").alias("name"))
-    originals = written.groupBy("conv", "name").agg(F.min("turn").alias("original"))
     quoted = read.where("turn is not null").select("conv", "turn", F.explode("quotes").alias("quote")).select("conv", "turn", F.col("quote.level").alias("level"), F.explode("quote.parts").alias("part"))
     quoted = quoted.select("conv", "turn", "level", "part.size", "part.name")
-    originals = originals.select(F.col("conv").alias("_conv"), F.col("name").alias("_name"), "original")
-    found = quoted.join(originals, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("name") == F.col("_name")) & (F.col("original") < F.col("turn")))
-    nearest = found.groupBy("conv", "turn").agg(F.min(F.struct("level", "size", "original"))["original"].alias("parent"))
+    found = latest_originals(quoted, written)
+    nearest = found.groupBy("conv", "turn").agg(F.min(F.struct("level", "size", (-F.col("original")).alias("back"), "original"))["original"].alias("parent"))
     turns = read.where("turn is not null").select("conv", "turn").distinct()
     nearest = nearest.select(F.col("conv").alias("_conv"), F.col("turn").alias("_turn"), "parent")
     parents = stored(turns.join(nearest, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("turn") == F.col("_turn")), "left").select("conv", "turn", "parent"), "message-parents")

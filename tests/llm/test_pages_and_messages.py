@@ -137,6 +137,29 @@ def test_parts_of_messages_are_linked(spark):
     assert {r.turn: r.answers for r in threads.collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 3, 5: 1}
 
 
+@pytest.mark.parametrize("block", [1, 5, 1 << 14])
+def test_quotes_link_to_the_latest_earlier_original(spark, block):
+    """Against a plain scan, with texts that are written and quoted again and again."""
+    draw = random.Random(8)
+    written = sorted({(draw.choice([1, 2, None]), draw.randrange(40), draw.randrange(4)) for _ in range(60)}, key=str)
+    quoted = [(draw.choice([1, 2, None]), draw.randrange(45), draw.randrange(5), n) for n in range(90)]
+    expected = []
+    for conv, turn, name, size in quoted:
+        turns = [t for c, t, n in written if c == conv and n == name and t < turn]
+        expected += [(conv, turn, name, size, max(turns))] if turns else []
+    quotes = spark.createDataFrame(quoted, "conv bigint, turn int, name bigint, size int")
+    texts = spark.createDataFrame(written + written[:9], "conv bigint, turn int, name bigint")
+    got = quotations.latest_originals(quotes, texts, block).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str) and len(expected) > 40
+
+
+def test_a_repeated_answer_is_linked_where_it_was_last_given(spark):
+    # Turns made up for the test.
+    rows = [(1, 0, "user", "Hello."), (1, 3, "user", "Thanks."), (1, 7, "user", "Thanks."), (1, 8, "user", "> Thanks.\nAny time."), (1, 9, "user", "Thanks."), (1, 5, "user", "> Thanks.\nSure.")]
+    threads = quotations.link_quotations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert {r.turn: r.answers for r in threads.collect() if r.answers is not None} == {8: 7, 5: 3}
+
+
 def test_long_threads_get_their_depth(spark):
     rows = [(1, i, "user", f"> line {i - 1}\nline {i}" if i else "line 0") for i in range(100)]
     threads = quotations.link_quotations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
