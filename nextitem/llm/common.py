@@ -58,10 +58,19 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` is called so, for a column added for a while."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without_rows(docs: DataFrame, rejected: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows whose ``row_key`` is in ``rejected.key``; all columns are kept."""
-    keys = rejected.select(F.col("key").alias("_rejected")).distinct()
-    return docs.join(keys, row_key(id_col, text_col) == keys["_rejected"], "left_anti")
+    name = free_name(docs, "_rejected")
+    keys = rejected.select(F.col("key").alias(name)).distinct()
+    return docs.join(keys, row_key(id_col, text_col) == F.col(name), "left_anti")
 
 
 def text_blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:

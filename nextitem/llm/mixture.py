@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextitem.llm.common import WORD, row_key, stored
+from nextitem.llm.common import free_name, WORD, row_key, stored
 
 
 def n_words(text: Column) -> Column:
@@ -79,8 +79,9 @@ def copies_to_take(docs: DataFrame, weights=weigh_sources, max_repeat: float = 3
 
 
 def mix(docs: DataFrame, weights=weigh_sources, max_repeat: float = 3.0, seed: int = 42, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, all columns, each as often as the mix takes it."""
-    rates = source_rates(docs, weights, max_repeat, text_col, source_col).select(F.struct("source", "rate").alias("_of"))
-    taken = copies(F.col("_of.rate"), row_key(id_col, text_col), seed)
-    joined = docs.join(rates, F.col(source_col).eqNullSafe(F.col("_of.source"))).where(taken > 0)
-    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), taken)).alias("_copy")).select(*docs.columns)
+    """The mixed corpus: the rows of ``docs``, all columns, each as often as the mix takes it. Extra columns may have any name."""
+    of, copy = free_name(docs, "_of"), free_name(docs, "_copy")
+    rates = source_rates(docs, weights, max_repeat, text_col, source_col).select(F.struct("source", "rate").alias(of))
+    taken = copies(F.col(of)["rate"], row_key(id_col, text_col), seed)
+    joined = docs.join(rates, F.col(source_col).eqNullSafe(F.col(of)["source"])).where(taken > 0)
+    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), taken)).alias(copy)).select(*docs.columns)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextitem.llm.common import row_key, stored
+from nextitem.llm.common import free_name, row_key, stored
 from nextitem.llm.components import smallest_reachable
 
 # The pairs of byte positions left out of an index entry, from the lowest byte.
@@ -121,11 +121,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates: the one with the smallest id (null last)."""
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id (null last). Extra columns may have any name."""
+    name = free_name(docs, "_kept")
     groups = fingerprint_groups(docs, shingle, max_bits, id_col, text_col)
     rows = groups.groupBy("group", "id", "key").agg(F.count(F.lit(1)).alias("n"))
     kept = stored(rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key", "n")).alias("one")).select(F.col("one.key").alias("_kept"), F.col("one.n").alias("_times")), "fingerprint-kept")
-    once = lambda found: docs.join(found.select("_kept"), row_key(id_col, text_col) == F.col("_kept"), "left_semi")
+    once = lambda found: docs.join(found.select(F.col("_kept").alias(name)), row_key(id_col, text_col) == F.col(name), "left_semi")
     repeated = kept.where("_times > 1")
     # Rows that are repeated whole share a key, so one of them is picked by dropping repeats.
     return once(kept) if repeated.isEmpty() else once(kept.where("_times = 1")).union(once(repeated).dropDuplicates([id_col, text_col]))

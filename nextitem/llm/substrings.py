@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextitem.llm.common import next_step, row_key, stored
+from nextitem.llm.common import free_name, next_step, row_key, stored
 
 GRAM = 16
 SPAN = 64
@@ -186,12 +186,13 @@ def kept_parts(data: bytes, starts: list[tuple[int, int]], length: int) -> tuple
     return b"".join([*parts, data[at:]]), spans
 
 
-def with_repeats(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``_repeats``: where strings that occur elsewhere start in the text (null: nowhere)."""
+def with_repeats(docs: DataFrame, length: int, id_col: str, text_col: str, name: str = "_repeats") -> DataFrame:
+    """``docs`` with the column ``name``: where strings that occur elsewhere start in the text (null: nowhere)."""
+    key = free_name(docs, "_key")
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") >= length)
-    found = repeated_strings(texts, length).groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("first", "more")).alias("_repeats"))
+    found = repeated_strings(texts, length).groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("first", "more")).alias(name))
     found = stored(found, "repeats-found")
-    return docs.join(found, row_key(id_col, text_col) == found["_key"], "left").drop("_key")
+    return docs.join(found, row_key(id_col, text_col) == F.col(key), "left").drop(key)
 
 
 def _kept(texts: pd.Series, repeats: pd.Series, length: int) -> Iterator[tuple[bytes, bytes, int]]:
@@ -222,7 +223,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     """``docs`` with repeated strings cut from the texts, as ``repeat_report`` counts them.
 
     Characters that a cut leaves incomplete go too. Rows that lose their whole text are dropped;
-    texts that were empty before stay.
+    texts that were empty before stay. Extra columns may have any name.
     """
 
     @F.pandas_udf("string")
@@ -230,6 +231,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         for texts, repeats in batches:
             yield pd.Series([kept.decode(errors="ignore") for _, kept, _ in _kept(texts, repeats, length)], dtype=object)
 
-    found = with_repeats(docs, length, id_col, text_col)
-    shorter = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col).cast("binary"), "_repeats"))
-    return found.withColumn(text_col, shorter).where(F.col("_repeats").isNull() | (F.col(text_col) != "")).select(*docs.columns)
+    repeats = free_name(docs, "_repeats")
+    found = with_repeats(docs, length, id_col, text_col, repeats)
+    shorter = F.when(F.col(repeats).isNull(), F.col(text_col)).otherwise(cut(F.col(text_col).cast("binary"), repeats))
+    return found.withColumn(text_col, shorter).where(F.col(repeats).isNull() | (F.col(text_col) != "")).select(*docs.columns)
