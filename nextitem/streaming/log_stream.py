@@ -14,9 +14,9 @@ processed, neither losing nor repeating output.
 * ``hourly_item_counts_stream``: sales per item and hour, each hour emitted
   once after a watermark of two hours has passed it.
 * ``transition_count_stream``: each open transaction's last kept line is kept
-  in the state store (one entry per transaction), so a pair whose lines arrive
-  in different micro-batches counts once; counts are merged into a versioned
-  table per micro-batch.
+  in a table (one row per transaction), so a pair whose lines arrive
+  in different micro-batches counts once; both this table and the counts get a
+  new version per micro-batch, made by joins and aggregates over the whole batch.
 * ``recommendation_stream``: requests answered once per ``request_id``, with
   the same seeded epsilon-greedy policy as the batch job.
 """
@@ -26,13 +26,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from nextitem.functions.log_rules import instant_to_wall_clock, kept_line, reject_reason, wall_clock_to_instant
 from nextitem.operators import policy
+from nextitem.plans.incremental import merge_lines
 from nextitem.sources.log_files import LOG_SCHEMA
-from nextitem.streaming.carry import carry_pairs
 from nextitem.workspace import is_complete, list_folders, write_table
 
 
@@ -124,47 +123,41 @@ def hourly_item_counts_stream(
     return _run(writer, available_now)
 
 
-PAIR_SCHEMA = StructType([StructField("antecedent", StringType()), StructField("consequent", StringType())])
-CARRY_SCHEMA = StructType([StructField("seq", LongType()), StructField("itemID", StringType())])
-
-
-def _previous_version(spark: SparkSession, store: str, below: int) -> DataFrame | None:
+def _newest_version(spark: SparkSession, store: str, below: int) -> int | None:
     done = [
         int(n[1:]) for n in list_folders(spark, store)
         if n.startswith("v") and n[1:].isdigit() and int(n[1:]) < below and is_complete(spark, f"{store}/{n}")
     ]
-    return spark.read.parquet(f"{store}/v{max(done)}") if done else None
+    return max(done) if done else None
 
 
 def latest_counts(spark: SparkSession, store: str) -> DataFrame:
     """The current count table of ``transition_count_stream``."""
-    current = _previous_version(spark, store, 1 << 62)
+    current = _newest_version(spark, store, 1 << 62)
     if current is None:
         return spark.createDataFrame([], "antecedent string, consequent string, frequency bigint")
-    return current
+    return spark.read.parquet(f"{store}/v{current}")
 
 
 def transition_count_stream(
     lines: DataFrame, store: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain ``(antecedent, consequent, frequency)`` in ``store/v<batch id>`` as lines arrive in ``seq`` order."""
-    kept = lines.where(kept_line()).select("seq", "transactID", "itemID")
-    pairs = kept.groupBy("transactID").applyInPandasWithState(
-        carry_pairs, PAIR_SCHEMA, CARRY_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """Maintain ``(antecedent, consequent, frequency)`` in ``store/v<batch id>`` as lines arrive in ``seq`` order.
+
+    The last kept line of every transaction so far is in ``store/open/v<batch id>``.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.groupBy("antecedent", "consequent").agg(F.count(F.lit(1)).alias("frequency"))
-        before = _previous_version(spark, store, batch_id)
-        if before is not None:
-            fresh = before.unionByName(fresh).groupBy("antecedent", "consequent").agg(
-                F.sum("frequency").cast("bigint").alias("frequency")
-            )
-        fresh.write.mode("overwrite").parquet(f"{store}/v{batch_id}")
-
-    writer = pairs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(writer, available_now)
+        former = _newest_version(spark, store, batch_id)
+        before = [None, None] if former is None else [spark.read.parquet(f"{store}/{name}v{former}") for name in ("", "open/")]
+        counts, last_lines, pairs = merge_lines(batch, *before)
+        # The counts come last: where they are complete, so are the last lines.
+        write_table(last_lines, f"{store}/open/v{batch_id}")
+        write_table(counts, f"{store}/v{batch_id}")
+        pairs.unpersist()
+
+    return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
 
 
 def recommendation_stream(
