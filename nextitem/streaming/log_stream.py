@@ -86,12 +86,12 @@ def filter_log_stream(
     """Kept lines ``(seq, transactID, itemID)`` to ``clean``; dropped lines with ``reason`` to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("reason", reject_reason()).persist()
+        # Reading the batch twice costs less than keeping its lines.
+        marked = batch.withColumn("reason", reject_reason())
         marked.where(F.col("reason").isNull()).select("seq", "transactID", "itemID").write.mode("overwrite").parquet(
             f"{clean}/batch_id={batch_id}"
         )
         marked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        marked.unpersist()
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
