@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nextitem.functions.log_rules import kept_line
 from nextitem.operators.indexing import broadcast_if_small, dense_index
-from nextitem.operators.transitions import adjacent_pairs, transition_counts, transition_probabilities
+from nextitem.operators.transitions import SEQ_BLOCK, adjacent_pairs, transition_counts, transition_probabilities
 from nextitem.operators.values import write_bucketed
 from nextitem.workspace import materialize, new_run_dir
 
@@ -61,9 +61,14 @@ def transaction_stats(log: DataFrame) -> DataFrame:
 
 
 def transaction_lengths(kept: DataFrame) -> DataFrame:
-    """``(transactID, kept_lines)``: distinct kept lines per transaction (copies dropped first,
-    spread by ``seq``, then counted with a map-side partial count)."""
-    lines = kept.select("transactID", "seq").distinct()
+    """``(transactID, kept_lines)``: distinct kept lines per transaction.
+
+    Nearly every line is distinct, so lines are dealt out before copies are dropped: a task then
+    remembers the lines of its share only, however large the files are. A very long transaction
+    is spread by ranges of ``seq``.
+    """
+    lines = kept.select("transactID", F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).alias("_block"), "seq")
+    lines = lines.repartition("transactID", "_block").distinct()
     return lines.groupBy("transactID").agg(F.count(F.lit(1)).alias("kept_lines"))
 
 

@@ -51,3 +51,10 @@ def test_fit_levels_do_not_shuffle_edges(spark, small_tables):
     plan = _plan(levels[-1])
     assert "Exchange hashpartitioning" not in plan
     assert "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("name", ["transaction_length_histogram", "approx_transaction_length_quantiles"])
+def test_lines_are_dealt_out_before_different_ones_are_counted(spark, small_tables, name):
+    plan = _plan(getattr(jobs, name)(spark, small_tables))
+    assert "REPARTITION_BY_COL" in plan
+    assert "Aggregate" not in plan.split("REPARTITION_BY_COL", 1)[1].split("Scan", 1)[0]
