@@ -89,13 +89,17 @@ def length_quantiles(kept: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int
 
 
 def daily_summary(log: DataFrame) -> DataFrame:
-    """``(day, lines, kept_lines, transactions)`` per calendar day of scan time."""
-    kept = kept_line()
-    return log.groupBy(F.to_date("ts").alias("day")).agg(
-        F.count_distinct("seq").alias("lines"),
-        F.count_distinct(F.when(kept, F.col("seq"))).alias("kept_lines"),
-        F.count_distinct(F.when(kept, F.col("transactID"))).alias("transactions"),
-    )
+    """``(day, lines, kept_lines, transactions)`` per calendar day of scan time.
+
+    Lines are dealt out before copies are dropped (see ``transaction_lengths``).
+    """
+    dated = log.select(F.to_date("ts").alias("day"), "seq", "transactID", kept_line().alias("kept"))
+    lines = dated.select("day", "seq", "kept").repartition("day", "seq").groupBy("day", "seq").agg(F.max("kept").alias("kept"))
+    transactions = dated.where("kept").select("day", "transactID").distinct()
+    none = F.lit(0).cast("bigint")
+    counts = lines.groupBy("day").agg(F.count(F.lit(1)).alias("lines"), F.count_if("kept").alias("kept_lines"), none.alias("transactions"))
+    found = transactions.groupBy("day").agg(none.alias("lines"), none.alias("kept_lines"), F.count(F.lit(1)).alias("transactions"))
+    return counts.union(found).groupBy("day").agg(*[F.sum(name).alias(name) for name in ("lines", "kept_lines", "transactions")])
 
 
 def daily_transition_counts(kept_with_ts: DataFrame) -> DataFrame:
