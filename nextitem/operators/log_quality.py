@@ -29,18 +29,22 @@ def quarantine(log: DataFrame) -> DataFrame:
 
 
 def quality_report(log: DataFrame) -> DataFrame:
-    """``(measure, rows)``: totals, repeats, drops per reason, kept rows and null scan times."""
+    """``(measure, rows)``: totals, repeats, drops per reason, kept rows and null scan times.
+
+    Lines are dealt out by ``seq`` before the different ones are counted, so no task remembers
+    all lines of a large file.
+    """
     reason = reject_reason()
+    different = log.select("seq").repartition("seq").distinct().select(F.count(F.lit(1)))
     counts = log.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("seq").alias("_distinct"),
         *[F.count(F.when(reason == r, 1)).alias(r) for r in REJECT_REASONS],
         F.count(F.when(reason.isNull(), 1)).alias("kept_rows"),
         F.count(F.when(F.col("ts").isNull(), 1)).alias("null_ts"),
     )
     measures = ["total_rows", "repeated_rows", *REJECT_REASONS, "kept_rows", "null_ts"]
     values = {m: F.col(m) for m in measures if m != "repeated_rows"}
-    values["repeated_rows"] = F.col("total_rows") - F.col("_distinct")
+    values["repeated_rows"] = F.col("total_rows") - different.scalar()
     args = []
     for m in measures:
         args += [F.lit(m), values[m].cast("bigint")]
