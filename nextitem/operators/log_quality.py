@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextitem.functions.log_rules import REJECT_REASONS, kept_line, reject_reason
+from nextitem.operators.log_stats import transaction_lengths
 
 # Lines per block of the arrival order when computing running maxima; bounds
 # the rows one task sorts even if a single file holds a large share of the log.
@@ -91,12 +92,10 @@ def late_rows(log: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
 
 def transactions_spanning_files(log: DataFrame) -> DataFrame:
     """``(transactID, files, lines)`` for transactions delivered in two or more files."""
-    return (
-        log.where(F.col("transactID").isNotNull())
-        .groupBy("transactID")
-        .agg(F.count_distinct("file_name").alias("files"), F.count_distinct("seq").alias("lines"))
-        .where(F.col("files") >= 2)
-    )
+    named = log.where(F.col("transactID").isNotNull())
+    per_file = named.where(F.col("file_name").isNotNull()).select("transactID", "file_name").distinct()
+    spanning = per_file.groupBy("transactID").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") >= 2)
+    return spanning.join(transaction_lengths(named).withColumnRenamed("kept_lines", "lines"), "transactID")
 
 
 def normal_item_text(item: str = "itemID"):

@@ -53,7 +53,8 @@ def test_fit_levels_do_not_shuffle_edges(spark, small_tables):
     assert "Bucketed: true" in plan
 
 
-@pytest.mark.parametrize("name", ["transaction_length_histogram", "approx_transaction_length_quantiles", "daily_log_summary", "log_quality_report"])
+@pytest.mark.parametrize("name", ["transaction_length_histogram", "approx_transaction_length_quantiles", "daily_log_summary",
+                                  "log_quality_report", "transactions_spanning_files"])
 def test_lines_are_dealt_out_before_different_ones_are_counted(spark, small_tables, name):
     plan = _plan(getattr(jobs, name)(spark, small_tables))
     assert "REPARTITION_BY_COL" in plan
