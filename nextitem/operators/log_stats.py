@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextitem.functions.log_rules import kept_line
-from nextitem.operators.indexing import broadcast_if_small, dense_index
+from nextitem.operators.indexing import dense_index
 from nextitem.operators.transitions import SEQ_BLOCK, adjacent_pairs, transition_counts, transition_probabilities
-from nextitem.operators.values import write_bucketed
-from nextitem.workspace import materialize, new_run_dir
+from nextitem.workspace import materialize
 
 
 def item_popularity(kept: DataFrame) -> DataFrame:
@@ -142,31 +141,47 @@ def sampled_transition_probabilities(kept: DataFrame, fraction: float = 0.1, see
     return transition_probabilities(transition_counts(adjacent_pairs(sample)))
 
 
+# Reach sets are kept for this many destinations at a time, as 64-bit words of one row per state.
+REACH_WORDS = 32
+
+# Largest table of predecessors that is broadcast, in bytes. Beyond it, each step shuffles the bits.
+MAX_REACH_BYTES = 1 << 30
+
+
 def reachable_states(counts: DataFrame, steps: int = 4) -> DataFrame:
     """``(state, reach_1, reachable)``: distinct states other than itself reachable in 1..steps edges.
 
-    ``counts`` holds each (antecedent, consequent) once.  States get dense ids;
-    the states within k steps of a state, itself included, are a bitmap in
-    Spark's built-in format (one row per id bucket of 32768 states).  Each state
-    also counts as its own successor, so a level is the OR of its successors'
-    bitmaps one level below, and the state itself is subtracted at the end.
-    The edges are written bucketed by state.  While a level is small enough to
-    be broadcast, it is joined and combined where the edges lie, so nothing
-    that grows with edges x bitmap size is shuffled.
+    ``counts`` holds each (antecedent, consequent) once.  All reach sets together grow with the
+    square of the states, so they are never written.  States get dense ids, and the
+    destinations are dealt out in ranges of ``64 * REACH_WORDS`` ids, one partition each.  There a
+    row per state has one bit for each destination of the range that it reaches.  A further step
+    hands the bits of a state to its predecessors, whose lists are broadcast, and combines them in
+    place.  Only one number per state and range leaves a partition.  Each state counts as its
+    own successor, so a set also keeps what fewer steps reach; the state itself is subtracted at the end.
     """
     edges = materialize(counts.select(F.col("antecedent").alias("x"), F.col("consequent").alias("y")), "reach-edges")
     states = edges.select(F.col("x").alias("s")).union(edges.select(F.col("y").alias("s"))).distinct()
-    ids = materialize(dense_index(states, "s").select("s", (F.col("index") + 1).alias("id")), "reach-ids")
-    own = ids.select(F.col("s").alias("x"), F.col("s").alias("y"))
-    numbered = edges.union(own).join(ids.withColumnsRenamed({"s": "y", "id": "yid"}), "y").join(ids.withColumnsRenamed({"s": "x", "id": "xid"}), "x")
-    steps_out = write_bucketed(numbered.select("xid", "yid"), new_run_dir(counts.sparkSession, "reach"), "steps", ["xid"])
-    reach = steps_out.groupBy("xid", F.bitmap_bucket_number("yid").alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("yid")).alias("bm"))
+    ids = materialize(dense_index(states, "s").select("s", F.col("index").cast("int").alias("id")), "reach-ids")
+    own = ids.select(F.col("id").alias("xid"), F.col("id").alias("yid"))
+    numbered = edges.join(ids.withColumnsRenamed({"s": "y", "id": "yid"}), "y").join(ids.withColumnsRenamed({"s": "x", "id": "xid"}), "x")
+    links = materialize(numbered.select("xid", "yid").union(own), "reach-links")
+    leading = materialize(links.groupBy(F.col("yid").alias("at")).agg(F.collect_list("xid").alias("before")), "reach-predecessors")
+    state_count, width = ids.count(), 64 * REACH_WORDS
+    if 32 * state_count + 4 * links.count() <= MAX_REACH_BYTES:
+        leading = F.broadcast(leading)
+    words = [f"w{i}" for i in range(REACH_WORDS)]
+    combined = [F.bit_or(w).alias(w) for w in words]
+    place = links.select(F.floor(F.col("yid") / width).cast("int").alias("range"), F.col("xid").alias("at"), (F.col("yid") % width).alias("bit"))
+    dealt = place.repartitionById(state_count // width + 1, F.col("range"))
+    word, bit = F.floor(F.col("bit") / 64), F.expr("shiftleft(1L, bit % 64)")
+    first_words = [F.when(word == i, bit).otherwise(F.lit(0).cast("bigint")).alias(w) for i, w in enumerate(words)]
+    reach = dealt.select("range", "at", *first_words).groupBy("range", "at").agg(*combined)
     for _ in range(steps - 1):
-        below = broadcast_if_small(materialize(reach.withColumnRenamed("xid", "yid"), "reach-level"))
-        reach = steps_out.join(below, "yid").groupBy("xid", "b").agg(F.bitmap_or_agg("bm").alias("bm"))
-    reachable = reach.groupBy("xid").agg((F.sum(F.bitmap_count("bm")) - 1).cast("bigint").alias("reachable"))
+        reach = reach.join(leading, "at").select("range", F.explode("before").alias("at"), *words).groupBy("range", "at").agg(*combined)
+    found = reach.select("at", sum((F.bit_count(w) for w in words), F.lit(0)).alias("n"))
+    reachable = found.groupBy("at").agg((F.sum("n") - 1).cast("bigint").alias("reachable"))
     first = edges.groupBy(F.col("x").alias("state")).agg(F.count(F.lit(1)).alias("reach_1"))
-    return first.join(ids, F.col("state") == F.col("s")).join(reachable, F.col("id") == F.col("xid")).select("state", "reach_1", "reachable")
+    return first.join(ids, F.col("state") == F.col("s")).join(reachable, F.col("id") == F.col("at")).select("state", "reach_1", "reachable")
 
 
 def transition_drift(pairs: DataFrame, group: str) -> DataFrame:

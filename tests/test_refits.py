@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextitem.operators import indexing, log_stats, policy, refits, values
+from nextitem.workspace import write_table
 from tests.helpers import difference, spark_rows
 
 EDGES = "antecedent string, consequent string, probability double"
@@ -102,3 +103,23 @@ def test_baskets_get_no_item_twice(spark):
     kept = spark.createDataFrame(rows * 2, "seq bigint, transactID string, itemID string")
     got = policy.basket_next_items(kept, model, 3).groupBy("transactID").agg(F.sort_array(F.collect_list(F.struct("rank", "item"))).alias("items")).collect()
     assert {r.transactID: [i.item for i in r["items"]] for r in got} == {"T": ["i7", "i5", "#END#"], "U": ["i8", "i7", "i6"]}
+
+
+def test_reach_sets_are_dealt_out_and_not_written(spark, tmp_path, monkeypatch):
+    draw = random.Random(6)
+    after = {state: draw.sample([s for s in range(1500) if s != state], 4) for state in range(1500)}
+    expected = []
+    for state in after:
+        seen, edge = set(), {state}
+        for _ in range(4):
+            edge = {b for a in edge for b in after[a]}
+            seen |= edge
+        expected.append((f"s{state}", 4, len(seen - {state})))
+    counts = spark.createDataFrame([(f"s{a}", f"s{b}", 1) for a in after for b in after[a]], "antecedent string, consequent string, frequency bigint")
+    monkeypatch.setattr(log_stats, "materialize", lambda df, name: write_table(df, f"{tmp_path}/{name}"))
+    monkeypatch.setattr(log_stats, "REACH_WORDS", 2, raising=False)
+    for bound in (1 << 30, 0):
+        monkeypatch.setattr(log_stats, "MAX_REACH_BYTES", bound, raising=False)
+        assert sorted(spark_rows(log_stats.reachable_states(counts))) == sorted(expected)
+    written = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert written < 40 * counts.count()
