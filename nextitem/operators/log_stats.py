@@ -62,13 +62,14 @@ def transaction_stats(log: DataFrame) -> DataFrame:
 def transaction_lengths(kept: DataFrame) -> DataFrame:
     """``(transactID, kept_lines)``: distinct kept lines per transaction.
 
-    Nearly every line is distinct, so lines are dealt out before copies are dropped: a task then
-    remembers the lines of its share only, however large the files are. A very long transaction
-    is spread by ranges of ``seq``.
+    Each line is a bit of a 64-bit word, chosen by its ``seq``.  Copies share their bit, and the lines of a
+    transaction mostly follow one another, so a task remembers a few words per transaction and not
+    every line.  Lines are dealt out first, and a very long transaction is spread by ranges of ``seq``.
     """
-    lines = kept.select("transactID", F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).alias("_block"), "seq")
-    lines = lines.repartition("transactID", "_block").distinct()
-    return lines.groupBy("transactID").agg(F.count(F.lit(1)).alias("kept_lines"))
+    lines = kept.select("transactID", F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).alias("_block"), "seq").repartition("transactID", "_block")
+    bit = F.expr("shiftleft(1L, cast(seq & 63 AS int))")
+    words = lines.groupBy("transactID", "_block", F.shiftright("seq", 6).alias("_word")).agg(F.bit_or(bit).alias("_lines"))
+    return words.groupBy("transactID").agg(F.sum(F.bit_count("_lines")).alias("kept_lines"))
 
 
 def length_histogram(kept: DataFrame) -> DataFrame:

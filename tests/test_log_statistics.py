@@ -60,3 +60,13 @@ def test_samples_take_whole_transactions(kept):
     assert difference(spark_rows(log_stats.sampled_transition_probabilities(kept.repartition(5), 0.5)), half) is None
     assert half != all_edges and {e[:2] for e in half} <= {e[:2] for e in all_edges}
     assert log_stats.sampled_transition_probabilities(kept, 0.0).isEmpty()
+
+
+def test_lengths_count_lines_without_remembering_each(spark):
+    places = [*range(-130, 400), *range(65_500, 65_600), 1 << 40]
+    lines = [(seq, "long" if seq % 3 else "short", "A") for seq in places]
+    copied = spark.createDataFrame(lines + lines[::2], "seq bigint, transactID string, itemID string")
+    lengths = log_stats.transaction_lengths(copied)
+    assert dict(spark_rows(lengths)) == Counter(t for _, t, _ in lines)
+    aggregates = [line for line in lengths._jdf.queryExecution().executedPlan().toString().split("\n") if "HashAggregate(keys=" in line]
+    assert aggregates and not any("seq#" in line.split("functions=")[0] for line in aggregates)
