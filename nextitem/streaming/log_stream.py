@@ -58,7 +58,8 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def _not_yet_written(batch: DataFrame, batch_id: int, folder: str, key: str) -> DataFrame:
     """One row per ``key`` of ``batch``, without keys that other micro-batches wrote to ``folder``."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
+    # Dealt out first, as a batch can be one file, whose only task would sort all its rows.
+    fresh = batch.repartition(key).dropDuplicates([key])
     if not any(name.startswith("batch_id=") and name != f"batch_id={batch_id}" for name in list_folders(spark, folder)):
         return fresh
     span = batch.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
