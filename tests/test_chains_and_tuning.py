@@ -7,7 +7,9 @@ import tempfile
 from functools import cache
 
 import duckdb
+import pytest
 
+from nextitem.operators import values
 from nextitem.plans import jobs
 from nextitem.sources import log_files, tables
 from nextitem.workspace import is_complete
@@ -80,6 +82,19 @@ def test_tuning_scores_every_setting_and_writes_the_best_model(spark, small_tabl
     assert is_complete(spark, path) and spark.read.parquet(path).count() == len(pair_counts(small_tables))
 
 
+@pytest.mark.parametrize("most_states", [0, 100])
+def test_one_pass_of_levels_serves_all_discounts(spark, monkeypatch, most_states):
+    monkeypatch.setattr(values, "MAX_BROADCAST_STATES", most_states)
+    edges = spark.createDataFrame([("A", "B", 0.75), ("A", "C", 0.25), ("B", "A", 1.0), ("C", "B", 0.5), ("C", "D", 0.5)], "antecedent string, consequent string, probability double")
+    by_antecedent = values.prepare_edges(edges)
+    prepared, small = values.edges_for_levels(by_antecedent)
+    assert small == (most_states > 0)
+    together = values.levels_by_discount(prepared, by_antecedent, (0.25, 1.0), 3, tempfile.mkdtemp(prefix="run-"), small)
+    for i, gamma in enumerate((0.25, 1.0)):
+        for one, both in zip(values.horizon_levels(prepared, gamma, 3, broadcast=small), together, strict=True):
+            assert difference(spark_rows(both.select("state", f"u{i}")), spark_rows(one)) is None
+
+
 def test_loading_a_log_again_changes_nothing(spark, odd_tables):
     log, table = tables.translog(spark, odd_tables), tempfile.mkdtemp(prefix="run-") + "/log"
     half = log.where("seq % 2 = 0")
