@@ -81,7 +81,8 @@ def refit_action_values(
                 kept = spark.read.parquet(known).join(due, "state", "left_anti")
                 level = kept.unionByName(values.next_level(open_edges, below, gamma, small))
             else:
-                level = values.next_level(by_consequent, below, gamma, small)
+                # The first level needs no level below it, so it is taken where an antecedent's edges lie together.
+                level = values.next_level(by_antecedent if below is None else by_consequent, below, gamma, small)
             write_table(level, target)
         below = spark.read.parquet(target)
         moved = write_table(moved_states(below, spark.read.parquet(known)), f"{folder}/moved={k}") if reusable else None

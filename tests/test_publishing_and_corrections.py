@@ -45,7 +45,7 @@ def test_only_a_better_model_replaces_the_first(spark):
         rewards = spark.createDataFrame([("C", reward)], "state string, reward double")
         scores = publishing.publish_best({"stored": stored, "fresh": fresh}, later, rewards, path, top=1)
         assert [r.model for r in scores.where("published").collect()] == [published]
-        assert spark_rows(model_csv.load_model(spark, path)) == spark_rows(stored if published == "stored" else fresh)
+        assert spark_rows(model_csv.load_model(spark, path).orderBy("premise", "conclusion")) == spark_rows(stored if published == "stored" else fresh)
 
 
 def test_saved_chain_and_model_keep_values_and_settings(spark, small_tables):

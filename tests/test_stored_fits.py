@@ -116,6 +116,16 @@ def test_large_levels_come_to_the_edges(spark, monkeypatch):
     assert "Exchange" not in edge_side
 
 
+def test_first_level_needs_no_shuffle_beyond_the_broadcast_bound(spark, monkeypatch):
+    monkeypatch.setattr(values, "MAX_BROADCAST_STATES", 0)
+    edges = spark.createDataFrame([("A", "B", 0.75), ("A", "C", 0.25), ("B", "A", 1.0)], EDGES)
+    by_antecedent = values.prepare_edges(edges)
+    prepared, small = values.edges_for_levels(by_antecedent)
+    first = values.horizon_levels(prepared, 0.5, 1, broadcast=small, by_antecedent=by_antecedent)[0]
+    assert not small and "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert sorted(spark_rows(first)) == [("A", 0.75), ("B", 1.0)]
+
+
 def test_draws_from_a_pool_too_large_to_broadcast(spark):
     model = spark.createDataFrame([(f"s{i}", f"s{(i + j) % 12}", float(j)) for i in range(12) for j in range(1, 5)], "premise string, conclusion string, value double")
     requests = spark.createDataFrame([(i, f"s{i % 13}", i % 6) for i in range(400)], "request_id bigint, state string, amount int")
